@@ -17,9 +17,20 @@ class RiskData:
 
     ``areas`` is the area table (shape, box, population per tract) and
     ``incidents`` the union of both feeds' usable incident rows. Nothing is
-    computed until a job runs an action.
+    computed until a job runs an action. ``RiskData.of`` shares one instance
+    per session and folder, so the small cached lookups (alias tables, grid
+    index, populated tracts) are built once however many jobs run.
     """
 
+    _shared: dict[tuple[int, str], "RiskData"] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "RiskData":
+        key = (id(spark), root)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, root)
+        return cls._shared[key]
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -27,7 +38,8 @@ class RiskData:
 
     @cached_property
     def areas(self) -> DataFrame:
-        return load_boundaries(self.tables.tract_bounds, self.tables.census_pop)
+        """The area table, cached: one row per tract, bounded by geography."""
+        return load_boundaries(self.tables.tract_bounds, self.tables.census_pop).cache()
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

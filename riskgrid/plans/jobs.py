@@ -29,7 +29,7 @@ DEFAULT_AS_OF = dt.date(LAST_YEAR + 1, 2, 1)
 
 
 def _data(spark: SparkSession, root: str) -> RiskData:
-    return RiskData(spark, root)
+    return RiskData.of(spark, root)
 
 
 # ---------------------------------------------------------------------------
@@ -458,3 +458,59 @@ def sample_blocks(spark: SparkSession, root: str, k: int = 10, replace: bool = F
     """Exactly k populated tracts drawn with a seed."""
     d = _data(spark, root)
     return sampling.sample_keys(ingest.populated_areas(d.areas), "tract_geoid", k, replace, seed)
+
+
+# ---------------------------------------------------------------------------
+# Reports for advice requests
+# ---------------------------------------------------------------------------
+def _report_inputs(spark: SparkSession, root: str, as_of: dt.date):
+    from riskgrid.operators import reports
+    d = _data(spark, root)
+    # The per-tract forecast (bounded by the number of tracts) is read several
+    # times, so it is computed once and kept.
+    forecasts = serving.seasonal_naive(d.incidents, d.areas, as_of).persist()
+    return reports, d, locate_requests(d).persist(), forecasts
+
+
+def five_year_trend(spark: SparkSession, root: str, year: int = LAST_YEAR) -> DataFrame:
+    """Each request's tract rate change over the five years up to ``year``."""
+    from riskgrid.operators import reports
+    d = _data(spark, root)
+    rates = risk.block_year_rate(d.incidents, d.areas, year - 5, year).persist()
+    return reports.five_year_trend(locate_requests(d), rates, year)
+
+
+def block_vs_city(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each request's tract mean forecast against its city's, in percent."""
+    reports, d, located, forecasts = _report_inputs(spark, root, as_of)
+    return reports.block_vs_city(located, forecasts, d.areas)
+
+
+def months_above_city(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Months in which each request's tract forecast exceeds its city's mean."""
+    reports, d, located, forecasts = _report_inputs(spark, root, as_of)
+    return reports.months_above_city(located, forecasts, d.areas)
+
+
+def peak_hours(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The two riskiest hours of each visit, and the all-hours mean."""
+    reports, d, located, forecasts = _report_inputs(spark, root, as_of)
+    return reports.peak_hours(located, forecasts, d.areas)
+
+
+def visit_vs_city(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each visit's daytime tract forecast against its city's, in percent."""
+    reports, d, located, forecasts = _report_inputs(spark, root, as_of)
+    return reports.visit_vs_city(located, forecasts, d.areas)
+
+
+def advice(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+           year: int = LAST_YEAR) -> DataFrame:
+    """Short advice text per request from the resident or visitor findings."""
+    reports, d, located, forecasts = _report_inputs(spark, root, as_of)
+    located = located.persist()
+    rates = risk.block_year_rate(d.incidents, d.areas, year - 5, year).persist()
+    trend = reports.five_year_trend(located, rates, year)
+    return reports.advice_text(located, trend, reports.block_vs_city(located, forecasts, d.areas),
+                               reports.peak_hours(located, forecasts, d.areas),
+                               reports.visit_vs_city(located, forecasts, d.areas))
