@@ -386,3 +386,51 @@ def hourly_regression(spark: SparkSession, root: str, train_years=(2015, 2017),
             F.lit(name).alias("model"), "tract_geoid", "datetime", F.col("label").alias("actual"), "prediction")
         out = pred if out is None else out.unionByName(pred)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Per-tract time-series models
+# ---------------------------------------------------------------------------
+def _monthly_series(d: RiskData, first_year: int = 2014, last_year: int = 2019) -> DataFrame:
+    vec = cube.dense_vectors(d.incidents, d.areas, None, first_year, last_year - first_year + 1,
+                             cube.grain_of("dow"))
+    per_month = F.transform(F.sequence(F.lit(0), F.lit(12 * (last_year - first_year + 1) - 1)),
+                            lambda m: F.aggregate(F.slice("values", m * 7 + 1, 7), F.lit(0.0), lambda a, v: a + v))
+    return vec.select("tract_geoid", F.posexplode(per_month).alias("t", "y")).select(
+        "tract_geoid", F.col("t").cast("int"), "y")
+
+
+def seasonal_arima_by_block(spark: SparkSession, root: str) -> DataFrame:
+    """Per tract, the lowest-AIC seasonal ARIMA order over 0/1 orders and its coefficients."""
+    from riskgrid.operators import series
+    d = RiskData.of(spark, root)
+    monthly = _monthly_series(d).persist()
+    failures = series.seasonal_arima_failures(monthly)
+    ObjectStore(spark, scratch_path(spark, "seasonal_arima")).save_frame("failures", failures)
+    return series.seasonal_arima(monthly)
+
+
+def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Residual moments, quartiles and autocorrelations of each tract's best fit."""
+    from riskgrid.operators import series
+    d = RiskData.of(spark, root)
+    return series.residual_diagnostics(series.seasonal_arima_fitted(_monthly_series(d)))
+
+
+def trend_season_by_block(spark: SparkSession, root: str, year: int = 2017) -> DataFrame:
+    """Per tract: trend, daily and weekly seasonality fitted to one year of hourly risk,
+    extended 8,784 hours ahead with 95% intervals."""
+    from riskgrid.operators import series
+    d = RiskData.of(spark, root)
+    hourly = cube.hourly_series(d.incidents, d.areas, None, {"train": (year, year)})
+    return series.trend_season(hourly.select("tract_geoid", F.col("datetime").alias("ds"), F.col("risk").alias("y")))
+
+
+def spectral_similarity(spark: SparkSession, root: str, year_a: int = 2018, year_b: int = 2019) -> DataFrame:
+    """Per tract: mean and deviation of the cross-spectrum of two years' hour-of-week risk."""
+    from riskgrid.operators import series
+    d = RiskData.of(spark, root)
+    g = cube.grain_of("hour_of_week")
+    a = cube.dense_vectors(d.incidents, d.areas, None, year_a, 1, g)
+    b = cube.dense_vectors(d.incidents, d.areas, None, year_b, 1, g)
+    return series.spectral_similarity(a, b)
