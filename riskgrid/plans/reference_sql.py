@@ -12,5 +12,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """{job name: SQL text} for every job with reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """{job name: SQL text} for every job with reference SQL.
+
+    ``incident_ctes.sql.part`` holds common table expressions (incidents resolved
+    from both feeds, tract areas and populations) that several queries share;
+    it is spliced in where a query says ``{incident_ctes}``.
+    """
+    ctes = (SQL_DIR / "incident_ctes.sql.part").read_text()
+    return {p.stem: p.read_text().replace("{incident_ctes}", ctes) for p in sorted(SQL_DIR.glob("*.sql"))}
