@@ -2,10 +2,11 @@
 
 Cubes are zero-filled, so their size is fixed by the number of tracts and the
 calendar, not by the data. They are built without a spine join: incidents
-are aggregated to sparse cells (map-side combine), gathered per tract into a
-map whose size is bounded by the calendar grain, and expanded per tract with
-``transform(sequence(...))``. Nothing is shuffled but the sparse cells, and
-no group grows with the number of incidents.
+are aggregated to sparse cells (map-side combine), gathered per tract into an
+index-sorted list whose length is bounded by the calendar grain, and expanded
+per tract in one pass by concatenating each cell with the run of zeros before
+it (``densify``). Nothing is shuffled but the sparse cells, and no group grows
+with the number of incidents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from riskgrid.functions.timeparse import epoch_seconds
 from riskgrid.operators.risk import in_scope, with_population
 from riskgrid.operators.taxonomy import PPO_ORDER, VIOLENCE_ORDER
-from riskgrid.operators.util import broadcast_if_small, scalar
+from riskgrid.operators.util import broadcast_if_small, densify, scalar, sorted_entries
 from riskgrid.plans.ingest import populated_areas
 
 
@@ -84,16 +85,13 @@ def dense_vectors(incidents: DataFrame, areas: DataFrame, city_code: str | None,
     cells = (scoped.withColumn("_i", cell_index(grain, start_year))
              .groupBy("tract_geoid", "_i")
              .agg((F.sum(amount) / F.first("population")).alias("_v")))
-    per_tract = cells.groupBy("tract_geoid").agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
+    per_tract = sorted_entries(cells, "tract_geoid", "_i", "_v")
     tracts = populated_areas(areas)
     if city_code is not None:
         tracts = tracts.filter(F.col("city_code") == city_code)
     joined = per_tract.join(broadcast_if_small(tracts.select("tract_geoid", "city_code")),
                             "tract_geoid", "right")
-    values = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                         lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
-    return joined.select("tract_geoid", "city_code", values.alias("values"))
+    return joined.select("tract_geoid", "city_code", densify(F.col("_e"), width).alias("values"))
 
 
 def explode_cells(vectors: DataFrame, grain: Grain, start_year: int, values: str = "values",
@@ -208,21 +206,34 @@ def hours_in_range(start_year: int, end_year: int) -> int:
     return int((_dt.datetime(end_year + 1, 1, 1) - _dt.datetime(start_year, 1, 1)).total_seconds() // 3600)
 
 
+# Output rows per task when a sparse series is expanded to every hour.
+ROWS_PER_EXPAND_TASK = 4_000_000
+
+
 def expand_hours(cells: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,
                  end_year: int, value: str = "risk") -> DataFrame:
-    """Sparse hourly cells to every populated tract and hour of the range, 0 where empty."""
+    """Sparse hourly cells to every populated tract and hour of the range, 0 where empty.
+
+    Each tract's incident hours (at most the hours of the range) are densified
+    into one array and exploded. The expansion is spread over a fixed number of
+    tasks sized by its output (tracts x hours), so adaptive execution does not
+    merge it into a few tasks that each emit hundreds of millions of rows.
+    """
     n = hours_in_range(start_year, end_year)
-    per_tract = cells.groupBy("tract_geoid").agg(
-        F.map_from_entries(F.collect_list(F.struct("_h", value))).alias("_m"))
     tracts = populated_areas(areas)
     if city_code is not None:
         tracts = tracts.filter(F.col("city_code") == city_code)
-    joined = per_tract.join(broadcast_if_small(tracts.select("tract_geoid")), "tract_geoid", "right")
-    exploded = joined.select("tract_geoid", "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_h"))
+    tracts = tracts.select("tract_geoid")
+    n_tracts = tracts.count()
+    sc = cells.sparkSession.sparkContext
+    parts = max(sc.defaultParallelism, -(-n_tracts * n // ROWS_PER_EXPAND_TASK), 1)
+    per_tract = sorted_entries(cells, "tract_geoid", "_h", value)
+    joined = tracts.join(per_tract, "tract_geoid", "left").repartition(parts, "tract_geoid")
+    exploded = joined.select("tract_geoid", F.posexplode(densify(F.col("_e"), n)).alias("_h", value))
     return exploded.select(
         "tract_geoid",
         F.expr(f"timestampadd(HOUR, _h, make_timestamp_ntz({int(start_year)}, 1, 1, 0, 0, 0))").alias("datetime"),
-        F.coalesce(F.try_element_at(F.col("_m"), F.col("_h")), F.lit(0.0)).alias(value))
+        value)
 
 
 def hourly_spine(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskgrid.operators.risk import with_population
-from riskgrid.operators.util import broadcast_if_small
+from riskgrid.operators.util import broadcast_if_small, densify, sorted_entries
 
 MONTHS, DAYS, HOURS = 12, 7, 24
 CELLS = MONTHS * DAYS * HOURS  # 2016 cells: month offset, weekday, hour
@@ -38,12 +38,9 @@ def seasonal_naive(incidents: DataFrame, areas: DataFrame, as_of: dt.date) -> Da
     cell = ((k - k0) * DAYS + F.col("dow")) * HOURS + F.col("hour")
     cells = (scoped.withColumn("_i", cell.cast("int")).groupBy("tract_geoid", "_i")
              .agg((F.sum("severity") / F.first("population")).alias("_v")))
-    per_tract = cells.groupBy("tract_geoid").agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
-    values = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)),
-                         lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
+    per_tract = sorted_entries(cells, "tract_geoid", "_i", "_v")
     return per_tract.select("tract_geoid", F.lit(y0).alias("year"), F.lit(m0).alias("month"),
-                            values.alias("forecast"))
+                            densify(F.col("_e"), CELLS).alias("forecast"))
 
 
 def forecast_cells(forecasts: DataFrame, value_col: str = "forecast", out: str = "value") -> DataFrame:

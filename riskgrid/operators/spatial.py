@@ -129,21 +129,29 @@ class AreaIndex:
             self.cells = F.broadcast(cells.cache()) if n <= max_broadcast_cells else cells
 
     def locate(self, points: DataFrame, *, x: str = "x", y: str = "y", group: str = "city_code",
-               out: str | None = None) -> DataFrame:
-        """Add column ``out``: lowest id of the same-group areas strictly containing (x, y)."""
+               out: str | None = None, keep_unplaced: bool = True) -> DataFrame:
+        """Add column ``out``: lowest id of the same-group areas strictly containing (x, y).
+
+        With ``keep_unplaced`` a point inside no area keeps its row with a null
+        ``out``; without it such a point is dropped. The id comes out of a
+        generator (``explode``), so a later filter on ``out`` reads the computed
+        value instead of re-running the containment test.
+        """
         out = out or self.area_id
         if self.cells is None:
-            return points.withColumn(out, F.lit(None).cast("long"))
+            located = points.withColumn(out, F.lit(None).cast("long"))
+            return located if keep_unplaced else located.limit(0)
         size = self.cell_size
         px, py = F.col(x), F.col(y)
         keyed = points.withColumns({
             "_grp": F.col(group), "_cx": F.floor(px / size), "_cy": F.floor(py / size)})
-        joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "left")
+        joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "left" if keep_unplaced else "inner")
         hit = F.filter(F.col("_cands"), lambda c: (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
             & strictly_contains(c["shape"], px, py)))
-        return (joined.withColumn(out, F.try_element_at(hit, F.lit(1))["id"])
-                .drop("_grp", "_cx", "_cy", "_cands"))
+        first = F.slice(F.transform(hit, lambda c: c["id"]), 1, 1)
+        generate = F.explode_outer if keep_unplaced else F.explode
+        return joined.select(*[F.col(c) for c in points.columns if c != out], generate(first).alias(out))
 
     def matches(self, points: DataFrame, *, x: str = "x", y: str = "y", group: str = "city_code",
                 out: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count of a side that is broadcast to every task.
@@ -24,3 +24,32 @@ def scalar(df: DataFrame, column: str):
     """Value of ``column`` in a one-row aggregate (tiny result, read on the driver)."""
     row = df.select(column).first()
     return None if row is None else row[0]
+
+
+def densify(entries: Column, width: int, index: str = "_i", value: str = "_v",
+            fill: float | None = 0.0) -> Column:
+    """Array of ``width`` doubles from sparse ``entries``, ``fill`` where none is given.
+
+    ``entries`` is an array of structs (``index``, ``value``) sorted by a
+    distinct index in [0, width); a null array gives all ``fill``. Each entry
+    contributes the fill since the previous entry and then its value, so the
+    cost is linear in ``width`` (a keyed lookup per position would scan the
+    entries for every position).
+    """
+    e = F.coalesce(entries, F.array().cast(f"array<struct<{index}:int,{value}:double>>"))
+
+    def prev_index(j):
+        return F.when(j == 0, F.lit(-1)).otherwise(F.element_at(e, j)[index])
+
+    pad = F.lit(fill).cast("double")
+    runs = F.transform(e, lambda c, j: F.concat(
+        F.array_repeat(pad, (c[index] - prev_index(j) - 1).cast("int")),
+        F.array(c[value].cast("double"))))
+    last = F.when(F.size(e) == 0, F.lit(-1)).otherwise(F.element_at(e, -1)[index])
+    return F.concat(F.flatten(runs), F.array_repeat(pad, (F.lit(width) - last - 1).cast("int")))
+
+
+def sorted_entries(cells: DataFrame, key: str, index: str, value: str) -> DataFrame:
+    """(key, _e): each key's cells as one array of (index, value) sorted by index."""
+    return cells.groupBy(key).agg(F.array_sort(F.collect_list(
+        F.struct(F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v")))).alias("_e"))

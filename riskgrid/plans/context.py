@@ -5,10 +5,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from riskgrid.operators.spatial import AreaIndex
 from riskgrid.operators.taxonomy import Taxonomy
-from riskgrid.plans.ingest import load_boundaries, load_text_feed, load_typed_feed, parse_areas
+from riskgrid.plans.ingest import (
+    INCIDENT_COLUMNS, load_boundaries, load_text_feed, load_typed_feed, parse_areas, write_incidents,
+)
+from riskgrid.session import scratch_path
 from riskgrid.sources.tables import Tables
 
 
@@ -16,10 +20,13 @@ class RiskData:
     """Lazily built DataFrames over one folder of raw tables.
 
     ``areas`` is the area table (shape, box, population per tract) and
-    ``incidents`` the union of both feeds' usable incident rows. Nothing is
-    computed until a job runs an action. ``RiskData.of`` shares one instance
-    per session and folder, so the small cached lookups (alias tables, grid
-    index, populated tracts) are built once however many jobs run.
+    ``incidents`` the union of both feeds' usable incident rows. ``RiskData.of``
+    shares one instance per session and folder, so the small cached lookups
+    (alias tables, grid index, populated tracts) are built once however many
+    jobs run, and the feeds are ingested once: the first job that reads
+    ``incidents`` writes them as a Parquet table partitioned by city and year
+    below the session's checkpoint folder, and every job reads that table,
+    with city and year filters pruning partitions.
     """
 
     _shared: dict[tuple[int, str], "RiskData"] = {}
@@ -66,4 +73,8 @@ class RiskData:
 
     @cached_property
     def incidents(self) -> DataFrame:
-        return self.typed_incidents.unionByName(self.text_incidents)
+        ingested = self.typed_incidents.unionByName(self.text_incidents)
+        path = scratch_path(self.spark, "incident")
+        write_incidents(ingested, path)
+        schema = T.StructType([ingested.schema[c] for c in INCIDENT_COLUMNS])
+        return self.spark.read.schema(schema).parquet(path).select(*INCIDENT_COLUMNS)

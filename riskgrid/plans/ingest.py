@@ -134,11 +134,20 @@ def text_candidates(text_feed: DataFrame, city_code: str = "CB", dedupe: bool =
     )
 
 
-def resolve_candidates(candidates: DataFrame, taxonomy: Taxonomy, index: AreaIndex) -> DataFrame:
-    """Classify, locate and derive calendar parts; add ``reason`` (null when usable)."""
+def resolve_candidates(candidates: DataFrame, taxonomy: Taxonomy, index: AreaIndex,
+                       keep_rejects: bool = True) -> DataFrame:
+    """Classify, locate and derive calendar parts; add ``reason`` (null when usable).
+
+    Without ``keep_rejects`` only usable rows come out: rows lacking a time or a
+    place are dropped before the joins, and unplaced points at the grid join.
+    """
+    if not keep_rejects:
+        candidates = candidates.filter(
+            F.col("datetime").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
     classified = taxonomy.classify_premise(taxonomy.classify_offence(candidates, "offence_raw"),
                                            "premise_raw")
-    located = index.locate(classified, x="x", y="y", group="city_code", out="tract_geoid")
+    located = index.locate(classified, x="x", y="y", group="city_code", out="tract_geoid",
+                           keep_unplaced=keep_rejects)
     parts = calendar_parts(F.col("datetime"))
     reason = (F.when(F.col("datetime").isNull(), F.lit(REASON_DATETIME))
               .when(F.col("x").isNull() | F.col("y").isNull(), F.lit(REASON_LOCATION))
@@ -158,14 +167,16 @@ def incident_rows(resolved: DataFrame, with_reason: bool = False) -> DataFrame:
 def load_typed_feed(typed_feed: DataFrame, taxonomy: Taxonomy, index: AreaIndex,
                     city_code: str = "CA", with_reason: bool = False) -> DataFrame:
     """City CA's feed as incidents: latest version per record, classified and placed."""
-    resolved = resolve_candidates(typed_candidates(typed_feed, city_code), taxonomy, index)
+    resolved = resolve_candidates(typed_candidates(typed_feed, city_code), taxonomy, index,
+                                  keep_rejects=with_reason)
     return incident_rows(resolved, with_reason)
 
 
 def load_text_feed(text_feed: DataFrame, taxonomy: Taxonomy, index: AreaIndex,
                    city_code: str = "CB", with_reason: bool = False) -> DataFrame:
     """City CB's free-text feed as incidents: one row per report, classified and placed."""
-    resolved = resolve_candidates(text_candidates(text_feed, city_code), taxonomy, index)
+    resolved = resolve_candidates(text_candidates(text_feed, city_code), taxonomy, index,
+                                  keep_rejects=with_reason)
     return incident_rows(resolved, with_reason)
 
 
