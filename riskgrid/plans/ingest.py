@@ -9,7 +9,7 @@ be written to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.functions.geometry import bounding_box, close_rings, geojson_multipolygon
@@ -82,15 +82,30 @@ TEXT_FIELDS = ("date_occurred", "time_occurred", "crime_code_description", "prem
                "location_text", "date_reported")
 
 
+def version_order(latest: Column, cols) -> Column:
+    """Ordering key of a record's versions: ``latest`` first, then the values.
+
+    Versions tied on ``latest`` with different values are ordered by those
+    values (a null ranks below any value), so the same version wins on every
+    run and on every recomputation of a lost task.
+    """
+    keys = [latest.isNotNull(), latest]
+    for c in cols:
+        keys += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*keys)
+
+
 def latest_typed_versions(typed_feed: DataFrame, fields=TYPED_FIELDS) -> DataFrame:
-    """One row per record_id: its version with the latest updated_on.
+    """One row per record_id: its version with the latest updated_on (ties: see
+    ``version_order``).
 
     Only ``fields`` are carried through the aggregate, so the scan reads
     just those columns.
     """
     cols = [c for c in fields if c != "record_id"]
+    order = version_order(F.col("updated_on"), cols)
     return (typed_feed.groupBy("record_id")
-            .agg(F.max_by(F.struct(*cols), "updated_on").alias("_v"))
+            .agg(F.max_by(F.struct(*cols), order).alias("_v"))
             .select("record_id", "_v.*"))
 
 
@@ -110,9 +125,11 @@ LOCATION_PATTERN = r"^\(\s*([-+0-9.eE]+)\s*,\s*([-+0-9.eE]+)\s*\)$"
 
 
 def latest_text_versions(text_feed: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
-    """One row per report_no: repeated rows collapse; differing rows keep the latest date_reported."""
+    """One row per report_no: repeated rows collapse; differing rows keep the latest
+    date_reported (ties: see ``version_order``)."""
     cols = [c for c in fields if c != "report_no"]
-    order = F.coalesce(parse_us_date(F.col("date_reported")), F.lit("0001-01-01").cast("date"))
+    reported = F.coalesce(parse_us_date(F.col("date_reported")), F.lit("0001-01-01").cast("date"))
+    order = version_order(reported, cols)
     return (text_feed.groupBy("report_no")
             .agg(F.max_by(F.struct(*cols), order).alias("_v"))
             .select("report_no", "_v.*"))
