@@ -11,7 +11,11 @@ bound it becomes a shuffle join that adaptive execution splits on hot cells.
 
 Containment is even-odd ray casting over every ring, without division: a
 point is inside an outline when it crosses an odd number of its edges, not on
-any of them, and not inside or on any of the polygon's holes.
+any of them, and not inside or on any of the polygon's holes. Edges are built
+once per area, and each cell keeps only the edges that can matter to a point
+in it: those overlapping the cell's row band and not wholly to its left (the
+ray runs to the right). The test per point therefore reads a few edges
+instead of every vertex of every candidate.
 """
 
 from __future__ import annotations
@@ -48,24 +52,50 @@ def _on_edge(e, px: Column, py: Column) -> Column:
             & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
 
 
-def _inside_ring(ring: Column, px: Column, py: Column) -> Column:
-    edges = _edges(ring)
-    return F.size(F.filter(edges, lambda e: _crosses(e, px, py))) % 2 == 1
+def _count_crossings(edges: Column, px: Column, py: Column) -> Column:
+    return F.aggregate(edges, F.lit(0), lambda n, e: n + F.when(_crosses(e, px, py), 1).otherwise(0))
 
 
-def _on_ring(ring: Column, px: Column, py: Column) -> Column:
-    return F.exists(_edges(ring), lambda e: _on_edge(e, px, py))
+def _inside_edges(edges: Column, px: Column, py: Column) -> Column:
+    return _count_crossings(edges, px, py) % 2 == 1
+
+
+def _on_edges(edges: Column, px: Column, py: Column) -> Column:
+    return F.exists(edges, lambda e: _on_edge(e, px, py))
+
+
+def shape_edges(shape: Column) -> Column:
+    """A multipolygon as polygon -> ring -> array of edges (x1, y1, x2, y2)."""
+    return F.transform(shape, lambda poly: F.transform(poly, _edges))
+
+
+def contains_by_edges(polygons: Column, px: Column, py: Column) -> Column:
+    """True when (px, py) is strictly inside one of ``polygons`` (polygon -> ring ->
+    edges, as from ``shape_edges``): inside its outline, off its edges, and neither
+    inside nor on any of its holes."""
+    def polygon(rings):
+        outline = F.element_at(rings, 1)
+        holes = F.filter(rings, lambda ring, i: i > 0)
+        return (_inside_edges(outline, px, py) & ~_on_edges(outline, px, py)
+                & ~F.exists(holes, lambda h: _inside_edges(h, px, py) | _on_edges(h, px, py)))
+    return F.exists(polygons, polygon)
 
 
 def strictly_contains(shape: Column, px: Column, py: Column) -> Column:
     """True when the multipolygon strictly contains (px, py): inside an outline,
     off its edges, and neither inside nor on any hole of that polygon."""
-    def polygon(poly):
-        outline = F.element_at(poly, 1)
-        holes = F.filter(poly, lambda ring, i: i > 0)
-        return (_inside_ring(outline, px, py) & ~_on_ring(outline, px, py)
-                & ~F.exists(holes, lambda h: _inside_ring(h, px, py) | _on_ring(h, px, py)))
-    return F.exists(shape, polygon)
+    return contains_by_edges(shape_edges(shape), px, py)
+
+
+def edges_near_cell(polygons: Column, x0: Column, y0: Column, y1: Column, margin: Column) -> Column:
+    """Keep, in every ring, the edges that can decide containment for a point in
+    the cell [x0, .) x [y0, y1]: a crossed edge straddles the point's row and lies
+    partly to its right, and an edge through the point meets the cell. ``margin``
+    widens the band against rounding at cell borders."""
+    def keep(e):
+        return ((F.greatest(e["y1"], e["y2"]) >= y0 - margin) & (F.least(e["y1"], e["y2"]) <= y1 + margin)
+                & (F.greatest(e["x1"], e["x2"]) >= x0 - margin))
+    return F.transform(polygons, lambda poly: F.transform(poly, lambda ring: F.filter(ring, keep)))
 
 
 def with_bounding_box(areas: DataFrame, shape: str = "shape") -> DataFrame:
@@ -92,19 +122,22 @@ def choose_cell_size(areas: DataFrame) -> float | None:
 
 
 def area_cells(areas: DataFrame, group: str, area_id: str, cell_size: float) -> DataFrame:
-    """One row per (group, cell) with the candidate areas of that cell, sorted by id."""
+    """One row per (group, cell) with the candidate areas of that cell, sorted by id;
+    each candidate carries its box and only the edges near that cell."""
     cx0, cx1 = F.floor(F.col("min_x") / cell_size), F.floor(F.col("max_x") / cell_size)
     cy0, cy1 = F.floor(F.col("min_y") / cell_size), F.floor(F.col("max_y") / cell_size)
     exploded = (
-        areas.select(
-            F.col(group).alias("_grp"), F.col(area_id).alias("_aid"), "shape",
-            "min_x", "max_x", "min_y", "max_y",
-            F.explode(F.sequence(cx0, cx1)).alias("_cx"), F.sequence(cy0, cy1).alias("_cys"))
+        areas.select(F.col(group).alias("_grp"), F.col(area_id).alias("_aid"),
+                     shape_edges(F.col("shape")).alias("_edges"), "min_x", "max_x", "min_y", "max_y")
+        .select("*", F.explode(F.sequence(cx0, cx1)).alias("_cx"), F.sequence(cy0, cy1).alias("_cys"))
         .select("*", F.explode("_cys").alias("_cy")).drop("_cys")
     )
+    size, margin = F.lit(float(cell_size)), F.lit(float(cell_size) * 1e-6)
+    near = edges_near_cell(F.col("_edges"), F.col("_cx") * size, F.col("_cy") * size,
+                           (F.col("_cy") + 1) * size, margin)
     return exploded.groupBy("_grp", "_cx", "_cy").agg(
         F.array_sort(F.collect_list(F.struct(
-            F.col("_aid").alias("id"), "min_x", "max_x", "min_y", "max_y", "shape"))).alias("_cands"))
+            F.col("_aid").alias("id"), "min_x", "max_x", "min_y", "max_y", near.alias("edges")))).alias("_cands"))
 
 
 class AreaIndex:
@@ -148,7 +181,7 @@ class AreaIndex:
         joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "left" if keep_unplaced else "inner")
         hit = F.filter(F.col("_cands"), lambda c: (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
-            & strictly_contains(c["shape"], px, py)))
+            & contains_by_edges(c["edges"], px, py)))
         first = F.slice(F.transform(hit, lambda c: c["id"]), 1, 1)
         generate = F.explode_outer if keep_unplaced else F.explode
         return joined.select(*[F.col(c) for c in points.columns if c != out], generate(first).alias(out))
@@ -167,7 +200,7 @@ class AreaIndex:
         joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "inner")
         hit = F.filter(F.col("_cands"), lambda c: (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
-            & strictly_contains(c["shape"], px, py)))
+            & contains_by_edges(c["edges"], px, py)))
         return (joined.withColumn(out, F.explode(F.transform(hit, lambda c: c["id"])))
                 .drop("_grp", "_cx", "_cy", "_cands"))
 

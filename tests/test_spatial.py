@@ -75,3 +75,19 @@ def test_grid_join_equals_brute_force(spark):
 def test_strictly_contains_column(spark):
     df = spark.createDataFrame([(SQUARE_WITH_HOLE, 3.0, 3.0), (SQUARE_WITH_HOLE, 4.0, 2.0)], f"s {SHAPE}, x double, y double")
     assert [r[0] for r in df.select(strictly_contains(F.col("s"), F.col("x"), F.col("y"))).collect()] == [True, False]
+
+
+def test_grid_join_on_cell_borders_equals_brute_force(spark):
+    # Shapes and points on an integer lattice with cell side 1: edges, vertices and
+    # points all lie on cell borders, where per-cell edge pruning could go wrong.
+    outer = [[0.0, 0.0], [6.0, 0.0], [6.0, 5.0], [3.0, 7.0], [0.0, 5.0], [0.0, 0.0]]
+    hole = [[2.0, 2.0], [4.0, 2.0], [4.0, 4.0], [2.0, 4.0], [2.0, 2.0]]
+    diamond = [[3.0, 1.0], [5.0, 3.0], [3.0, 5.0], [1.0, 3.0], [3.0, 1.0]]
+    shapes = [(1, [[outer, hole]]), (2, [[diamond]]), (3, [[[[6.0, 0.0], [9.0, 0.0], [9.0, 3.0], [6.0, 3.0], [6.0, 0.0]]]])]
+    areas = _areas(spark, shapes)
+    pts = [(i * 100 + j, "C", i / 2, j / 2) for i in range(-1, 20) for j in range(-1, 16)]
+    df = spark.createDataFrame(pts, "id int, city_code string, x double, y double")
+    got = {r["id"]: r["tract_geoid"] for r in locate_points(df, areas, cell_size=1.0).collect()}
+    for k, _, x, y in pts:
+        want = min((i for i, s in shapes if _brute(x, y, s)), default=None)
+        assert got[k] == want, (k, x, y)
