@@ -229,7 +229,10 @@ def expand_hours(cells: DataFrame, areas: DataFrame, city_code: str | None, star
     parts = max(sc.defaultParallelism, -(-n_tracts * n // ROWS_PER_EXPAND_TASK), 1)
     per_tract = sorted_entries(cells, "tract_geoid", "_h", value)
     joined = tracts.join(per_tract, "tract_geoid", "left").repartition(parts, "tract_geoid")
-    exploded = joined.select("tract_geoid", F.posexplode(densify(F.col("_e"), n)).alias("_h", value))
+    # The lambda-built array gets its own projection (one row per tract), so the
+    # explode and everything after it stay in generated code.
+    dense = joined.select("tract_geoid", densify(F.col("_e"), n).alias("_d"))
+    exploded = dense.select("tract_geoid", F.posexplode_outer("_d").alias("_h", value))
     return exploded.select(
         "tract_geoid",
         F.expr(f"timestampadd(HOUR, _h, make_timestamp_ntz({int(start_year)}, 1, 1, 0, 0, 0))").alias("datetime"),

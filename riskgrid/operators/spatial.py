@@ -173,7 +173,7 @@ class AreaIndex:
         out = out or self.area_id
         if self.cells is None:
             located = points.withColumn(out, F.lit(None).cast("long"))
-            return located if keep_unplaced else located.limit(0)
+            return located if keep_unplaced else located.filter(F.lit(False))
         size = self.cell_size
         px, py = F.col(x), F.col(y)
         keyed = points.withColumns({
@@ -183,8 +183,14 @@ class AreaIndex:
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
             & contains_by_edges(c["edges"], px, py)))
         first = F.slice(F.transform(hit, lambda c: c["id"]), 1, 1)
-        generate = F.explode_outer if keep_unplaced else F.explode
-        return joined.select(*[F.col(c) for c in points.columns if c != out], generate(first).alias(out))
+        kept = [F.col(c) for c in points.columns if c != out]
+        # The containment test (lambda functions, interpreted) is a projection of
+        # its own, so the generator and the operators after it keep generated code.
+        # An outer explode plus a filter, unlike an inner explode, makes the
+        # optimizer add no inferred filter that would repeat the test.
+        tested = joined.select(*kept, first.alias("_hit"))
+        located = tested.select(*kept, F.explode_outer("_hit").alias(out))
+        return located if keep_unplaced else located.filter(F.col(out).isNotNull())
 
     def matches(self, points: DataFrame, *, x: str = "x", y: str = "y", group: str = "city_code",
                 out: str | None = None) -> DataFrame:
