@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskgrid.functions.timeparse import epoch_seconds
 from riskgrid.operators.risk import in_scope, with_population
 from riskgrid.operators.taxonomy import PPO_ORDER, VIOLENCE_ORDER
-from riskgrid.operators.util import broadcast_if_small, densify, scalar, sorted_entries
+from riskgrid.operators.util import broadcast_if_small, densify, explode_rows, scalar, sorted_entries
 from riskgrid.plans.ingest import populated_areas
 
 
@@ -99,7 +99,7 @@ def explode_cells(vectors: DataFrame, grain: Grain, start_year: int, values: str
     """Dense vectors back to one row per tract, year, month, slot (and class)."""
     c = grain.cells_per_month
     k = len(PPO_ORDER) * len(VIOLENCE_ORDER)
-    exploded = vectors.select("tract_geoid", F.posexplode(values).alias("_i", value_name))
+    exploded = explode_rows(vectors, ["tract_geoid"], F.col(values), value_name, pos="_i")
     month_pos = F.floor(F.col("_i") / c)
     within = F.col("_i") % c
     slot = F.floor(within / k) if grain.classes else within

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrid.operators.serving import DAYS, HOURS, MONTHS
-from riskgrid.operators.util import broadcast_if_small
+from riskgrid.operators.util import broadcast_if_small, explode_rows
 
 VISIT_HOURS = tuple(range(9, 22))  # 9am to 10pm: hours 9..21
 
@@ -22,7 +22,7 @@ def city_forecasts(forecasts: DataFrame, areas: DataFrame) -> DataFrame:
     """Per city: the equal-weight mean over its forecast tracts of every cell,
     stamped like the tract forecasts (year, month of the first month)."""
     with_city = forecasts.join(broadcast_if_small(areas.select("tract_geoid", "city_code")), "tract_geoid")
-    cells = with_city.select("city_code", "year", "month", F.posexplode("forecast").alias("_i", "_v"))
+    cells = explode_rows(with_city, ["city_code", "year", "month"], F.col("forecast"), "_v", pos="_i")
     per_cell = cells.groupBy("city_code", "year", "month", "_i").agg(F.avg("_v").alias("_v"))
     return per_cell.groupBy("city_code", "year", "month").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "_v"))), lambda s: s["_v"]).alias("forecast"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskgrid.operators.risk import with_population
-from riskgrid.operators.util import broadcast_if_small, densify, sorted_entries
+from riskgrid.operators.util import broadcast_if_small, densify, explode_rows, sorted_entries
 
 MONTHS, DAYS, HOURS = 12, 7, 24
 CELLS = MONTHS * DAYS * HOURS  # 2016 cells: month offset, weekday, hour
@@ -45,7 +45,7 @@ def seasonal_naive(incidents: DataFrame, areas: DataFrame, as_of: dt.date) -> Da
 
 def forecast_cells(forecasts: DataFrame, value_col: str = "forecast", out: str = "value") -> DataFrame:
     """One row per tract, month offset, dow and hour of a 2016-value forecast array."""
-    exploded = forecasts.select("tract_geoid", F.posexplode(value_col).alias("_i", out))
+    exploded = explode_rows(forecasts, ["tract_geoid"], F.col(value_col), out, pos="_i")
     return exploded.select(
         "tract_geoid",
         F.floor(F.col("_i") / (DAYS * HOURS)).cast("int").alias("month_offset"),
@@ -61,7 +61,7 @@ def monthly_totals(forecasts: DataFrame, value_col: str = "forecast") -> DataFra
         F.sequence(F.lit(0), F.lit(MONTHS - 1)),
         lambda m: F.aggregate(F.slice(value_col, m * (DAYS * HOURS) + 1, DAYS * HOURS),
                               F.lit(0.0), lambda acc, v: acc + v))
-    return forecasts.select("tract_geoid", F.posexplode(per_month).alias("month_offset", "total")).select(
+    return explode_rows(forecasts, ["tract_geoid"], per_month, "total", pos="month_offset").select(
         "tract_geoid", F.col("month_offset").cast("int"), "total")
 
 
@@ -94,8 +94,8 @@ def pack_forecast(forecasts: DataFrame) -> DataFrame:
 def unpack_forecast(serving: DataFrame, shape: tuple[int, ...] = (MONTHS, DAYS, HOURS)) -> DataFrame:
     """Serving rows with a prediction back to one row per tract and forecast cell."""
     values = unpack_hex(F.col("prediction"))
-    exploded = serving.filter(F.col("prediction").isNotNull()).select(
-        "tract_geoid", F.posexplode(values).alias("_i", "value"))
+    exploded = explode_rows(serving.filter(F.col("prediction").isNotNull()), ["tract_geoid"], values,
+                            "value", pos="_i")
     if shape != (MONTHS, DAYS, HOURS):
         raise ValueError("only the (12, 7, 24) serving shape is unpacked into named axes")
     return exploded.select(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.functions.geometry import bounding_box
-from riskgrid.operators.util import broadcast_if_small
+from riskgrid.operators.util import broadcast_if_small, explode_rows
 
 # Candidate cells above this count are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CELLS = 1_000_000
@@ -207,8 +207,8 @@ class AreaIndex:
         hit = F.filter(F.col("_cands"), lambda c: (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
             & contains_by_edges(c["edges"], px, py)))
-        return (joined.withColumn(out, F.explode(F.transform(hit, lambda c: c["id"])))
-                .drop("_grp", "_cx", "_cy", "_cands"))
+        kept = [c for c in points.columns if c != out]
+        return explode_rows(joined, kept, F.transform(hit, lambda c: c["id"]), out)
 
 
 def locate_points(points: DataFrame, areas: DataFrame, *, x: str = "x", y: str = "y",

@@ -53,3 +53,20 @@ def sorted_entries(cells: DataFrame, key: str, index: str, value: str) -> DataFr
     """(key, _e): each key's cells as one array of (index, value) sorted by index."""
     return cells.groupBy(key).agg(F.array_sort(F.collect_list(
         F.struct(F.col(index).cast("int").alias("_i"), F.col(value).cast("double").alias("_v")))).alias("_e"))
+
+
+def explode_rows(df: DataFrame, keep, array: Column, value: str, pos: str | None = None) -> DataFrame:
+    """One row per element of ``array`` (as ``value``, its index as ``pos``) with the
+    columns ``keep``; rows whose array is null or empty give none, as with ``explode``.
+
+    The array is computed in a projection of its own and exploded with an outer
+    generator plus a filter. An inner explode makes the optimizer add an inferred
+    ``size(array) > 0`` filter below the projection, which evaluates the array a
+    second time; and an array built by lambda functions inside the generator keeps
+    the generator and everything above it out of generated code.
+    """
+    keep = list(keep)
+    p = pos or "_pos"
+    arrays = df.select(*keep, array.alias("_arr"))
+    rows = arrays.select(*keep, F.posexplode_outer("_arr").alias(p, value)).filter(F.col(p).isNotNull())
+    return rows if pos else rows.drop(p)

@@ -17,6 +17,7 @@ from riskgrid.operators import blend, cube, forecast, metrics, neighbours
 from riskgrid.operators.features import FEATURES, SCALE, cell_rows, with_cell_means
 from riskgrid.operators.ordering import positions
 from riskgrid.operators.sampling import uniform
+from riskgrid.operators.util import explode_rows
 from riskgrid.operators.serving import publish
 from riskgrid.plans.context import RiskData
 from riskgrid.session import scratch_path
@@ -396,7 +397,7 @@ def _monthly_series(d: RiskData, first_year: int = 2014, last_year: int = 2019)
                              cube.grain_of("dow"))
     per_month = F.transform(F.sequence(F.lit(0), F.lit(12 * (last_year - first_year + 1) - 1)),
                             lambda m: F.aggregate(F.slice("values", m * 7 + 1, 7), F.lit(0.0), lambda a, v: a + v))
-    return vec.select("tract_geoid", F.posexplode(per_month).alias("t", "y")).select(
+    return explode_rows(vec, ["tract_geoid"], per_month, "y", pos="t").select(
         "tract_geoid", F.col("t").cast("int"), "y")
 
 

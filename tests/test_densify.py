@@ -40,3 +40,12 @@ def test_densify_of_null_entries_is_all_fill(spark):
     df = spark.createDataFrame([(1,)], "k int").withColumn(
         "_e", F.lit(None).cast("array<struct<_i:int,_v:double>>"))
     assert df.select(densify(F.col("_e"), 4).alias("d")).first()["d"] == [0.0] * 4
+
+
+def test_explode_rows_matches_inner_explode(spark):
+    from riskgrid.operators.util import explode_rows
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, []), (3, None), (4, [5.0])], "k int, a array<double>")
+    got = sorted(tuple(r) for r in explode_rows(df, ["k"], F.col("a"), "v", pos="i").collect())
+    want = sorted(tuple(r) for r in df.select("k", F.posexplode("a").alias("i", "v")).collect())
+    assert got == want == [(1, 0, 1.0), (1, 1, 2.0), (4, 0, 5.0)]
+    assert sorted(tuple(r) for r in explode_rows(df, ["k"], F.col("a"), "v").collect()) == [(1, 1.0), (1, 2.0), (4, 5.0)]
