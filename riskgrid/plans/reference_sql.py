@@ -14,9 +14,15 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql() -> dict[str, str]:
     """{job name: SQL text} for every job with reference SQL.
 
-    ``incident_ctes.sql.part`` holds common table expressions (incidents resolved
-    from both feeds, tract areas and populations) that several queries share;
-    it is spliced in where a query says ``{incident_ctes}``.
+    ``NAME.sql.part`` files hold common table expressions that several queries
+    share, spliced in where a query says ``{NAME}``: ``incident_ctes`` (incidents
+    resolved from both feeds, tract areas and populations) and ``request_ctes``
+    (advice requests located in tracts; needs ``incident_ctes`` before it).
     """
-    ctes = (SQL_DIR / "incident_ctes.sql.part").read_text()
-    return {p.stem: p.read_text().replace("{incident_ctes}", ctes) for p in sorted(SQL_DIR.glob("*.sql"))}
+    parts = {p.name[: -len(".sql.part")]: p.read_text().strip() for p in SQL_DIR.glob("*.sql.part")}
+
+    def splice(text: str) -> str:
+        for name, body in parts.items():
+            text = text.replace("{" + name + "}", body)
+        return text
+    return {p.stem: splice(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}

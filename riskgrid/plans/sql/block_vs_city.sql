@@ -1,28 +1,9 @@
 -- Each advice request's tract mean forecast (2019 risk, as of 2020-02-01) against its city's mean of tract means.
 WITH {incident_ctes},
-req AS (SELECT request_id, location.x AS x, location.y AS y FROM advice_requests),
-req_edges AS (
-  SELECT r.request_id, e.tract_geoid, e.pi, e.ri, r.x, r.y, e.x1, e.y1, e.x2, e.y2
-  FROM req r JOIN boxes b ON r.x BETWEEN b.min_x AND b.max_x AND r.y BETWEEN b.min_y AND b.max_y
-  JOIN edges e ON e.tract_geoid = b.tract_geoid),
-rt AS (
-  SELECT request_id, tract_geoid, pi, ri,
-         sum(CASE WHEN (y1 > y) <> (y2 > y)
-                   AND ((x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)) * (y2 - y1) > 0 THEN 1 ELSE 0 END) % 2 = 1 AS inside,
-         bool_or((x2 - x1) * (y - y1) - (x - x1) * (y2 - y1) = 0
-                 AND x BETWEEN least(x1, x2) AND greatest(x1, x2) AND y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
-  FROM req_edges GROUP BY ALL),
-pt AS (SELECT request_id, tract_geoid,
-              bool_or(ri = 1 AND inside AND NOT on_edge) AND NOT bool_or(ri > 1 AND (inside OR on_edge)) AS contained
-       FROM rt GROUP BY request_id, tract_geoid, pi),
-located AS (
-  SELECT r.request_id, min(pt.tract_geoid) FILTER (WHERE pt.contained) AS tract_geoid
-  FROM advice_requests r LEFT JOIN pt USING (request_id) GROUP BY r.request_id),
+{request_ctes},
 tract_means AS (
-  SELECT i.tract_geoid, max(p.city_code) AS city_code, sum(i.severity) / max(p.population) / 2016 AS tract_mean
-  FROM incidents i JOIN populated p USING (tract_geoid)
-  WHERE i.year = 2019
-  GROUP BY i.tract_geoid),
+  SELECT t.tract_geoid, t.city_code, coalesce(sum(c.v), 0) / 2016 AS tract_mean
+  FROM forecast_tracts t LEFT JOIN forecast_cells c USING (tract_geoid) GROUP BY ALL),
 city_means AS (SELECT city_code, avg(tract_mean) AS city_mean FROM tract_means GROUP BY city_code)
 SELECT l.request_id, l.tract_geoid, t.tract_mean, c.city_mean,
        CASE WHEN c.city_mean <> 0 THEN 100 * (t.tract_mean - c.city_mean) / c.city_mean END AS pct
