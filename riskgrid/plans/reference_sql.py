@@ -16,8 +16,10 @@ def reference_sql() -> dict[str, str]:
 
     ``NAME.sql.part`` files hold common table expressions that several queries
     share, spliced in where a query says ``{NAME}``: ``incident_ctes`` (incidents
-    resolved from both feeds, tract areas and populations) and ``request_ctes``
-    (advice requests located in tracts; needs ``incident_ctes`` before it).
+    resolved from both feeds, tract areas and populations), ``request_ctes``
+    (advice requests located in tracts and the published forecast; needs
+    ``incident_ctes`` before it) and ``visit_ctes`` (visit days and hourly means;
+    needs ``request_ctes``).
     """
     parts = {p.name[: -len(".sql.part")]: p.read_text().strip() for p in SQL_DIR.glob("*.sql.part")}
 
