@@ -16,6 +16,7 @@ from riskgrid.operators.serving import DAYS, HOURS, MONTHS
 from riskgrid.operators.util import broadcast_if_small, explode_rows
 
 VISIT_HOURS = tuple(range(9, 22))  # 9am to 10pm: hours 9..21
+RANK_DECIMALS = 12
 
 
 def city_forecasts(forecasts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -108,7 +109,9 @@ def peak_hours(located: DataFrame, forecasts: DataFrame, areas: DataFrame) -> Da
     """Per visitor request: the two hours with the highest mean forecast over the visit
     (ties: the earlier hour), with the mean over all 24 hours."""
     hours = _visit_hour_means(located, forecasts, areas)
-    w = Window.partitionBy("request_id").orderBy(F.col("mean_risk").desc_nulls_last(), F.col("hour"))
+    # Means are ranked at 12 decimals: hours whose means differ only by summation
+    # order count as tied and go to the earlier hour on every run.
+    w = Window.partitionBy("request_id").orderBy(F.round("mean_risk", RANK_DECIMALS).desc_nulls_last(), F.col("hour"))
     wall = Window.partitionBy("request_id")
     ranked = hours.withColumns({"rank": F.row_number().over(w).cast("int"),
                                 "all_hours_mean": F.avg("mean_risk").over(wall)})

@@ -4,7 +4,7 @@ WITH {incident_ctes},
 {visit_ctes},
 ranked AS (
   SELECT request_id, hour, mean_risk,
-         row_number() OVER (PARTITION BY request_id ORDER BY mean_risk DESC NULLS LAST, hour) AS rank,
+         row_number() OVER (PARTITION BY request_id ORDER BY round(mean_risk, 12) DESC NULLS LAST, hour) AS rank,
          avg(mean_risk) OVER (PARTITION BY request_id) AS all_hours_mean
   FROM hour_means)
 SELECT request_id, CAST(rank AS INT) AS rank, CAST(CASE WHEN mean_risk IS NOT NULL THEN hour END AS INT) AS hour,
