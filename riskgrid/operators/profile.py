@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.functions.text import literal_contains
-from riskgrid.operators.util import scalar
+from riskgrid.operators.ordering import positions
+from riskgrid.operators.util import broadcast_if_small, scalar
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -60,12 +61,33 @@ def search_values(df: DataFrame, column: str, pattern: str) -> DataFrame:
             .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def group_medians(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """(group, out): the exact median of the non-null ``value`` of each group, the mean
+    of the two middle values when the count is even.
+
+    No group is held by one task: rows are range-partitioned and sorted by (group,
+    value, row tag), so one large group, or one value repeated many times, spreads
+    over many partitions; each row gets its position within its group from
+    per-partition offsets, and only the one or two middle rows are kept.
+    """
+    vals = (df.select(group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+            .withColumn("_tag", F.monotonically_increasing_id()))
+    ranked = positions(vals, [F.col("_v"), F.col("_tag")], group=group, out="_pos")
+    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    lo, hi = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    middle = (ranked.join(broadcast_if_small(counts), group)
+              .filter((F.col("_pos") == lo) | (F.col("_pos") == hi)))
+    return middle.groupBy(group).agg(F.avg("_v").alias(out))
+
+
 def summary_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, min, max, mean, population deviation and exact median."""
-    return df.groupBy(group).agg(
+    stats = df.groupBy(group).agg(
         F.count(value).alias("n"), F.min(value).cast("double").alias("min"),
         F.max(value).cast("double").alias("max"), F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("std"), F.median(value).cast("double").alias("median"))
+        F.stddev_pop(value).alias("std"))
+    return stats.join(group_medians(df, group, value), group, "left").select(
+        group, "n", "min", "max", "mean", "std", "median")
 
 
 def histogram(df: DataFrame, value: str, edges=None, bins: int = 10) -> DataFrame:

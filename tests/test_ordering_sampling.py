@@ -49,3 +49,21 @@ def test_exact_neighbours_match_brute_force(spark, k):
     for qid, qv in query:
         d = sorted((sum((a - b) ** 2 for a, b in zip(qv, tv)), tid) for tid, tv in train)
         assert sorted(got[qid]) == sorted(tid for _, tid in d[:k])
+
+
+def test_group_medians_match_a_plain_median(spark):
+    import random
+    import statistics
+
+    from riskgrid.operators.profile import group_medians
+    rng = random.Random(5)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 7), ("d", 40), ("e", 41)):
+        rows += [(g, float(rng.randint(0, 5))) for _ in range(n)]  # many repeated values
+    rows += [("b", None), ("f", None)]  # nulls are ignored; an all-null group has no median
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r["g"]: r["median"] for r in group_medians(df, "g", "v").collect()}
+    want = {}
+    for g in "abcde":
+        want[g] = statistics.median([v for k, v in rows if k == g and v is not None])
+    assert got == want
