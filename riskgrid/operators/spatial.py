@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from riskgrid.functions.geometry import bounding_box
 from riskgrid.operators.util import broadcast_if_small, explode_rows
 
-# Candidate cells above this count are joined by shuffle instead of broadcast.
+# Candidate cells above this count, or edges (4 doubles each) above this total,
+# are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CELLS = 1_000_000
+MAX_BROADCAST_EDGES = 4_000_000
 # Upper bound on grid cells per area; larger areas get a coarser grid.
 MAX_CELLS_PER_AREA = 4096
 
@@ -144,22 +146,27 @@ class AreaIndex:
     """Grid index of areas for repeated point location.
 
     Built once per set of areas: the cell size is chosen, the candidate table
-    is materialised (cached) and its row count checked against
-    ``MAX_BROADCAST_CELLS``; small indexes are broadcast, large ones are
-    joined by shuffle on the cell key.
+    is materialised (persisted) and one aggregate measures its rows and the
+    edges it carries. An index within ``MAX_BROADCAST_CELLS`` rows and
+    ``MAX_BROADCAST_EDGES`` edges is broadcast; a larger one is joined by
+    shuffle on the cell key.
     """
 
     def __init__(self, areas: DataFrame, *, group: str = "city_code", area_id: str = "tract_geoid",
-                 cell_size: float | None = None, max_broadcast_cells: int = MAX_BROADCAST_CELLS):
+                 cell_size: float | None = None, max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+                 max_broadcast_edges: int = MAX_BROADCAST_EDGES):
         bbox_cols = [c for c in ("min_x", "max_x", "min_y", "max_y") if c in areas.columns]
         areas = with_bounding_box(areas.select(group, area_id, "shape", *bbox_cols))
         self.area_id = area_id
         self.cell_size = cell_size or choose_cell_size(areas)
         self.cells = None
         if self.cell_size is not None:
-            cells = area_cells(areas, group, area_id, self.cell_size)
-            n = cells.limit(max_broadcast_cells + 1).count()
-            self.cells = F.broadcast(cells.cache()) if n <= max_broadcast_cells else cells
+            cells = area_cells(areas, group, area_id, self.cell_size).persist()
+            edges = F.aggregate("_cands", F.lit(0).cast("long"),
+                                lambda n, c: n + F.size(F.flatten(F.flatten(c["edges"]))))
+            size = cells.agg(F.count(F.lit(1)).alias("rows"), F.sum(edges).alias("edges")).first()
+            small = size["rows"] <= max_broadcast_cells and (size["edges"] or 0) <= max_broadcast_edges
+            self.cells = F.broadcast(cells) if small else cells
 
     def locate(self, points: DataFrame, *, x: str = "x", y: str = "y", group: str = "city_code",
                out: str | None = None, keep_unplaced: bool = True) -> DataFrame:

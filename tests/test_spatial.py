@@ -91,3 +91,18 @@ def test_grid_join_on_cell_borders_equals_brute_force(spark):
     for k, _, x, y in pts:
         want = min((i for i, s in shapes if _brute(x, y, s)), default=None)
         assert got[k] == want, (k, x, y)
+
+
+def test_index_past_the_broadcast_bound_joins_by_shuffle(spark):
+    shapes = [(1, SQUARE_WITH_HOLE), (2, HOLE_FILLER)]
+    areas = _areas(spark, shapes)
+    pts = spark.createDataFrame([(1, "C", 3.0, 3.0), (2, "C", 1.5, 1.5), (3, "C", 9.0, 9.0)],
+                                "id int, city_code string, x double, y double")
+    small = AreaIndex(areas, cell_size=1.0)
+    large = AreaIndex(areas, cell_size=1.0, max_broadcast_edges=1)
+    # Past the bound the index carries no broadcast hint (Spark may still broadcast
+    # it by its own measured-size threshold).
+    hinted = lambda index: "strategy=broadcast" in index.cells._jdf.queryExecution().analyzed().toString()
+    assert hinted(small) and not hinted(large)
+    for index in (small, large):
+        assert {r["id"]: r["tract_geoid"] for r in index.locate(pts).collect()} == {1: 1, 2: 2, 3: None}
