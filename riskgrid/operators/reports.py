@@ -17,6 +17,8 @@ from riskgrid.operators.util import broadcast_if_small, explode_rows
 
 VISIT_HOURS = tuple(range(9, 22))  # 9am to 10pm: hours 9..21
 RANK_DECIMALS = 12
+# Size bound of one forecast row: its cells as doubles plus keys and stamps.
+FORECAST_ROW_BYTES = 8 * MONTHS * DAYS * HOURS + 256
 
 
 def city_forecasts(forecasts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -44,8 +46,9 @@ def _with_forecasts(located: DataFrame, forecasts: DataFrame, areas: DataFrame)
     tf = forecasts.select("tract_geoid", F.col("forecast").alias("tf"),
                           F.col("month").alias("first_month"))
     return (located.join(tract_city, "tract_geoid", "left")
-            .join(broadcast_if_small(tf), "tract_geoid", "left")
-            .join(F.broadcast(cities.select("city_code", F.col("forecast").alias("cf"))), "city_code", "left"))
+            .join(broadcast_if_small(tf, row_bytes=FORECAST_ROW_BYTES), "tract_geoid", "left")
+            .join(broadcast_if_small(cities.select("city_code", F.col("forecast").alias("cf")),
+                                     row_bytes=FORECAST_ROW_BYTES), "city_code", "left"))
 
 
 def block_vs_city(located: DataFrame, forecasts: DataFrame, areas: DataFrame) -> DataFrame:

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task.
+# Largest row count, and byte budget, of a side that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       row_bytes: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so a
-    side that grows with the data falls back to a shuffle join instead of
-    overwhelming the driver and executors.
+    ``row_bytes`` is an upper bound on one row's size for wide rows (arrays); the
+    row limit then also keeps the side within ``MAX_BROADCAST_BYTES``. The row
+    count is checked with a bounded scan (``limit(max_rows + 1)``), so a side that
+    grows with the data falls back to a shuffle join instead of overwhelming the
+    driver and executors.
     """
+    if row_bytes:
+        max_rows = max(1, min(max_rows, MAX_BROADCAST_BYTES // row_bytes))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

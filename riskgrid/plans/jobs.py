@@ -20,6 +20,7 @@ from riskgrid.functions.text import pad_block_code
 from riskgrid.functions.timeparse import calendar_parts, parse_date_hhmm, parse_typed_datetime
 from riskgrid.operators import cube, profile, risk, sampling, serving, taxonomy
 from riskgrid.operators.spatial import AreaIndex
+from riskgrid.operators.util import broadcast_if_small
 from riskgrid.plans import ingest
 from riskgrid.plans.context import RiskData
 
@@ -292,7 +293,7 @@ def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, maximum, mean, deviation and median of cell risk per city."""
     d = _data(spark, root)
     cells = risk.severity_risk(d.incidents, d.areas, None, FIRST_YEAR, LAST_YEAR)
-    with_city = cells.join(F.broadcast(d.areas.select("tract_geoid", "city_code")), "tract_geoid")
+    with_city = cells.join(broadcast_if_small(d.areas.select("tract_geoid", "city_code")), "tract_geoid")
     return profile.summary_stats(with_city, "city_code", "risk")
 
 
@@ -342,12 +343,12 @@ def premise_category(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_values(spark: SparkSession, root: str) -> DataFrame:
     """Raw offence and premise texts matching no alias, with their row counts."""
     t = _data(spark, root).tables
-    off = (_offence_values(t).join(F.broadcast(t.offense_aliases.select(F.col("alias").alias("raw")).distinct()),
+    off = (_offence_values(t).join(broadcast_if_small(t.offense_aliases.select(F.col("alias").alias("raw")).distinct()),
                                    "raw", "left_anti")
            .groupBy("raw").count().select(F.lit("offence").alias("source"), F.col("raw").alias("value"),
                                           F.col("count").alias("n")))
     pre = (_premise_values(t).filter(F.col("raw").isNotNull())
-           .join(F.broadcast(t.premise_aliases.select(F.col("alias").alias("raw")).distinct()), "raw", "left_anti")
+           .join(broadcast_if_small(t.premise_aliases.select(F.col("alias").alias("raw")).distinct()), "raw", "left_anti")
            .groupBy("raw").count().select(F.lit("premise").alias("source"), F.col("raw").alias("value"),
                                           F.col("count").alias("n")))
     return off.unionByName(pre)
