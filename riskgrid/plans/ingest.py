@@ -198,10 +198,16 @@ def load_text_feed(text_feed: DataFrame, taxonomy: Taxonomy, index: AreaIndex,
 
 
 def write_incidents(incidents: DataFrame, path: str) -> None:
-    """Write incidents partitioned by city and year, replacing only the partitions written."""
-    # No repartition by (city, year): one hot city-year would land in one task.
-    # Each task sorts its rows so it writes one file per partition it holds.
-    (incidents.sortWithinPartitions("city_code", "year", "tract_geoid", "datetime")
+    """Write incidents partitioned by city and year, replacing only the partitions written.
+
+    A rebalance on (city, year) lets adaptive execution size the write tasks:
+    small city-years are packed together and a hot one is split over several
+    tasks, so files stay near the advisory size instead of one file per task and
+    city-year. Each task sorts its rows so it writes one file per partition it
+    holds, clustered by tract and time for row-group pruning.
+    """
+    (incidents.hint("rebalance", "city_code", "year")
+     .sortWithinPartitions("city_code", "year", "tract_geoid", "datetime")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("city_code", "year").parquet(path))
 
