@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskgrid.operators.spatial import AreaIndex
@@ -56,6 +57,12 @@ class RiskData:
     def index(self) -> AreaIndex:
         return AreaIndex(parse_areas(self.tables.tract_bounds))
 
+    @cached_property
+    def any_city_index(self) -> AreaIndex:
+        """Grid index of all tracts in one group (``_any`` = 0), for points of unknown city."""
+        areas = parse_areas(self.tables.tract_bounds).withColumn("_any", F.lit(0))
+        return AreaIndex(areas, group="_any")
+
     @cached_property
     def typed_incidents(self) -> DataFrame:
         return load_typed_feed(self.tables.typed_feed, self.taxonomy, self.index)

@@ -78,8 +78,7 @@ def point_in_polygon(spark: SparkSession, root: str) -> DataFrame:
 
 def locate_requests(d: RiskData) -> DataFrame:
     """Advice requests with the tract (of any city) strictly containing their point."""
-    areas = ingest.parse_areas(d.tables.tract_bounds).withColumn("_any", F.lit(0))
-    index = AreaIndex(areas, group="_any")
+    index = d.any_city_index
     req = d.tables.advice_requests.select(
         "request_id", "kind", "start_date", "end_date",
         F.col("location.x").alias("x"), F.col("location.y").alias("y"), F.lit(0).alias("_any"))
