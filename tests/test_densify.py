@@ -49,3 +49,13 @@ def test_explode_rows_matches_inner_explode(spark):
     want = sorted(tuple(r) for r in df.select("k", F.posexplode("a").alias("i", "v")).collect())
     assert got == want == [(1, 0, 1.0), (1, 1, 2.0), (4, 0, 5.0)]
     assert sorted(tuple(r) for r in explode_rows(df, ["k"], F.col("a"), "v").collect()) == [(1, 1.0), (1, 2.0), (4, 5.0)]
+
+
+def test_broadcast_hint_respects_rows_and_byte_budget(spark):
+    from riskgrid.operators.util import MAX_BROADCAST_BYTES, broadcast_if_small
+    df = spark.range(10)
+    hinted = lambda d: "strategy=broadcast" in d._jdf.queryExecution().analyzed().toString()
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_rows=9))
+    assert hinted(broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 10))
+    assert not hinted(broadcast_if_small(df, row_bytes=MAX_BROADCAST_BYTES // 9))
