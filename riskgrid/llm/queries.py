@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import decontamination, quality_rules, tokens
+from riskgrid.llm import decontamination, near_duplicates, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -44,6 +44,13 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
         "repeat_chars", "line_chars")
 
 
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
+    found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
 def token_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
     return tokens.token_counts(_table(spark, root, "documents"), _vocabulary(), MAX_TOKENS)
