@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import decontamination, near_duplicates, quality_rules, tokens
+from riskgrid.llm import decontamination, language, near_duplicates, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,6 +45,15 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
         "repeat_chars", "line_chars")
 
 
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document's text, learned from three quarters of the labelled documents."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.filter(~held_out), _vocabulary(PIECES))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("_found"))
+            .select("doc_id", "held_out", F.col("_found.language").alias("lang_pred"), "_found.score"))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
