@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Text handled at once in a task; a single longer text is handled alone.
 SLICE_BYTES = 4_000_000
@@ -29,12 +30,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byt
         yield out
 
 
-def text_struct(measure: Callable[[list[bytes]], dict], schema: T.StructType) -> Callable[[Column], Column]:
-    """A column function that gives each text a struct of ``schema``.
+def text_struct(measure: Callable[[list[bytes]], dict], schema: T.StructType | str) -> Callable[[Column], Column]:
+    """A column function that gives each text a struct of ``schema`` (a type or its DDL).
 
     ``measure`` takes a slice of texts and returns one sequence per field.
     """
-    arrow = {f.name: _ARROW[type(f.dataType)] for f in schema.fields}
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
 
     @F.arrow_udf(schema)
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -47,10 +49,6 @@ def text_struct(measure: Callable[[list[bytes]], dict], schema: T.StructType) ->
     return apply
 
 
-_ARROW = {T.LongType: pa.int64(), T.BooleanType: pa.bool_(), T.StringType: pa.string(),
-          T.DoubleType: pa.float64(), T.BinaryType: pa.binary()}
-
-
 def number_words(words: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct words, the number of each word in reading order, and the text each stands in."""
     flat = list(chain.from_iterable(words))

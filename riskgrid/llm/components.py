@@ -22,10 +22,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     whatever the shape of a component, and no task holds a component. Links with a
     null end are ignored, and so is their order. The nodes are integers.
     """
-    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).filter(
-        F.col(a).isNotNull() & F.col(b).isNotNull())
-    loops = edges.filter("node = to").distinct()
-    edges = _state(edges.filter("node > to").distinct())
+    edges = _state(links.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+                   .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
+    loops, edges = edges.filter("node = to"), edges.filter("node > to")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))

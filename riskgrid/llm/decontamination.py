@@ -13,11 +13,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.llm.batches import mix, text_slices
+from riskgrid.llm.batches import mix, text_struct
 from riskgrid.session import scratch_path
 
 WINDOW_WORDS = 10
@@ -27,7 +26,7 @@ BLOCK_BYTES = 4_000_000
 # A-Z become a-z; ASCII other than letters and digits separates words; other bytes are word characters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _CURSORS = 4096
-HITS = ("struct<n_words:long,runs:array<struct<start:int,end:int>>,items:array<string>>")
+HITS = "n_words long, runs array<struct<start int, end int>>, items array<string>"
 
 
 def fold(text: bytes) -> tuple[bytes, int]:
@@ -141,17 +140,11 @@ class WindowSearch:
 
 
 def _hits_column(search: WindowSearch, text: Column) -> Column:
-    from pyspark.sql.pandas.types import to_arrow_type
-    from pyspark.sql.types import _parse_datatype_string
+    def measure(texts: list[bytes]) -> dict[str, list]:
+        hits = search.hits(texts)
+        return {name: [hit[name] for hit in hits] for name in ("n_words", "runs", "items")}
 
-    kind = to_arrow_type(_parse_datatype_string(HITS))
-
-    @F.arrow_udf(HITS)
-    def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([hit for texts in text_slices(column) for hit in search.hits(texts)], kind)
-
-    return find(text)
+    return text_struct(measure, HITS)(text)
 
 
 def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:

@@ -208,7 +208,8 @@ def predict(text: Column, model: PieceModel) -> Column:
         likely = model.log_likelihood(list(number))
         for i, words in enumerate(counts):
             if words:
-                total = np.fromiter(words.values(), float, len(words)) @ likely[[number[w] for w in words]]
+                times = np.fromiter(words.values(), float, len(words))
+                total = (times[:, None] * likely[[number[w] for w in words]]).sum(0)
                 best = int(np.argmax(total))
                 out["language"][i] = model.languages[best]
                 out["score"][i] = float(1 / np.exp(total - total[best]).sum())

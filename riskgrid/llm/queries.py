@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import decontamination, language, near_duplicates, quality_rules, tokens
+from riskgrid.llm import decontamination, language, near_duplicates, packing, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -54,6 +54,11 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("_found.language").alias("lang_pred"), "_found.score"))
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2,048 tokens."""
+    return packing.pack(_table(spark, root, "documents"), _vocabulary())
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
