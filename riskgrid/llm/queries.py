@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import decontamination, language, near_duplicates, packing, quality_rules, tokens
+from riskgrid.llm import credentials, decontamination, language, near_duplicates, packing, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -45,6 +45,23 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
         "repeat_chars", "line_chars")
 
 
+def _listed(spans) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _number(spans: str, kind: str) -> Column:
+    """How many spans are of the kind, as column n_<kind>."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def credentials_found(spark: SparkSession, root: str) -> DataFrame:
+    """Number and place of the credentials in each document."""
+    found = credentials.credential_spans(_table(spark, root, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
+    return found.select("doc_id", *[_number("spans", k) for k in credentials.STRONG],
+                        F.sha2(_listed(strong), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document's text, learned from three quarters of the labelled documents."""
     docs = _table(spark, root, "documents")
