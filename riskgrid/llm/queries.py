@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, language, near_duplicates, packing, quality_rules, tokens
+from riskgrid.llm import credentials, decontamination, language, near_duplicates, packing, personal_data, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -76,6 +76,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_table(spark, root, "documents"), _vocabulary())
 
 
+def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
+    """Number and place of personal data in each document; the numbers count spans of strict form."""
+    found = personal_data.personal_spans(_table(spark, root, "documents"))
+    return found.select("doc_id", *[_number("strict", k) for k in personal_data.KINDS],
+                        F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
