@@ -55,6 +55,20 @@ def _found(text: Column, kind: int, pattern: str) -> Column:
     return F.transform(value, part)
 
 
+def _text_spans(docs: DataFrame, columns: list, text_col: str, scope: int) -> tuple[DataFrame, DataFrame]:
+    """The rows (``columns`` and ``digest``, null where nothing was found), and the ``spans`` of each digest."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    found = F.flatten(F.array(*[_found(text, i, pattern) for i, (_, pattern, _) in enumerate(PARTS)]))
+    path = scratch_path(docs.sparkSession, "credential-parts")
+    (docs.select(*columns, F.when(text.rlike(_ANY), found).alias("parts"),
+                 F.when(text.rlike(_ANY), F.sha2(text, 256)).alias("digest"))
+     .withColumn("digest", F.when(F.size("parts") > 0, F.col("digest"))).write.parquet(path))
+    rows = docs.sparkSession.read.parquet(path)
+    spans = _linked(_positions(rows.filter("digest is not null").dropDuplicates(["digest"])), scope)
+    return rows.drop("parts"), spans.groupBy("digest").agg(F.array_sort(F.collect_list(
+        F.struct("start", "order", "end", "kind"))).alias("spans"))
+
+
 def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
     """One row per input row: id and ``spans``, an array of (``start``, ``order``, ``end``, ``kind``).
 
@@ -62,24 +76,23 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     then by the order of ``PARTS``. A null or empty text has none. Rows with equal texts,
     whatever their ids, have equal spans, and are searched for partners once.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = F.flatten(F.array(*[_found(text, i, pattern) for i, (_, pattern, _) in enumerate(PARTS)]))
-    path = scratch_path(spark, "credential-parts")
-    (docs.select(F.col(id_col).alias("id"), F.when(text.rlike(_ANY), found).alias("parts"),
-                 F.when(text.rlike(_ANY), F.sha2(text, 256)).alias("digest"))
-     .withColumn("digest", F.when(F.size("parts") > 0, F.col("digest"))).write.parquet(path))
-    texts = spark.read.parquet(path)
-    spans = _linked(_positions(texts.filter("digest is not null").dropDuplicates(["digest"])), scope)
-    listed = spans.groupBy("digest").agg(F.array_sort(F.collect_list(
-        F.struct("start", "order", "end", "kind"))).alias("spans"))
+    rows, listed = _text_spans(docs, [F.col(id_col).alias("id")], text_col, scope)
     none = F.array().cast(listed.schema["spans"].dataType)
-    with_parts = texts.filter("digest is not null").join(listed, "digest", "left")
-    return (with_parts.select("id", F.coalesce("spans", none).alias("spans"))
-            .unionByName(texts.filter("digest is null").select("id", none.alias("spans")))
+    found = rows.filter("digest is not null").join(listed, "digest", "left")
+    return (found.select("id", F.coalesce("spans", none).alias("spans"))
+            .unionByName(rows.filter("digest is null").select("id", none.alias("spans")))
             .withColumnRenamed("id", id_col))
 
 
+def redact_credentials(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) -> DataFrame:
+    """``docs`` with every credential in the texts replaced by a marker; rows and other columns stay."""
+    _, listed = _text_spans(docs, [], text_col, scope)
+    listed = listed.select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
+    joined = docs.join(listed, F.sha2(F.col(text_col), 256) == F.col("_digest"), "left")
+    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col("_spans")))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+
+
 def _positions(texts: DataFrame) -> DataFrame:
     """One row per part that counts: text, ``order``, ``kind``, ``role``, ``start`` and ``end``."""
     rows = texts.select("digest", F.explode("parts").alias("_part")).select("digest", "_part.*")

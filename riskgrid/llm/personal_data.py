@@ -91,9 +91,10 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
 def _shape(text: str, start: int, end: int, address: bool) -> str:
     """What the classifier sees of a span: its features, from a small fixed set."""
     value = text[start:end]
-    digits = len(_digits(value))
+    digits = _digits(value)
+    checksum = "unsummed" if not 14 <= len(digits) <= 19 else "valid" if luhn(digits) else "invalid"
     return " ".join([
-        "address" if address else "number", f"digits{min(digits, 20)}", "plus" * value.startswith("+") or "noplus",
+        "address" if address else "number", f"digits{min(len(digits), 20)}", checksum, "plus" * value.startswith("+") or "noplus",
         "gaps" * any(c in value for c in " -()") or "solid", "dots" * ("." in value) or "nodots"])
 
 

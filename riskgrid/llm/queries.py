@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, language, near_duplicates, packing, personal_data, quality_rules, tokens
+from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, quality_rules, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -22,7 +22,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _vocabulary(name: str = VOCABULARY) -> str:
+def vocabulary(name: str = VOCABULARY) -> str:
     """Path of a public vocabulary file, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -62,18 +62,31 @@ def credentials_found(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(_listed(strong), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def expected_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Expected quality grade of each document, and whether it is likely of the best grade.
+
+    Rated documents are toxic (0), of low quality (1) or good (2).
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = docs.join(_table(spark, root, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    model = graded_quality.train(rated)
+    found = docs.select("doc_id", graded_quality.grade_struct(F.col("text"), model, 2).alias("_grade"))
+    return found.select("doc_id", "_grade.*", (F.col("_grade.tail") >= 0.5).alias("kept"))
+
+
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document's text, learned from three quarters of the labelled documents."""
     docs = _table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = language.train(docs.filter(~held_out), _vocabulary(PIECES))
+    model = language.train(docs.filter(~held_out), vocabulary(PIECES))
     return (docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("_found"))
             .select("doc_id", "held_out", F.col("_found.language").alias("lang_pred"), "_found.score"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, root, "documents"), _vocabulary())
+    return packing.pack(_table(spark, root, "documents"), vocabulary())
 
 
 def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
@@ -93,4 +106,4 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def token_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
-    return tokens.token_counts(_table(spark, root, "documents"), _vocabulary(), MAX_TOKENS)
+    return tokens.token_counts(_table(spark, root, "documents"), vocabulary(), MAX_TOKENS)
