@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, quality_rules, tokens
+from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, quality_rules, repeated_passages, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -97,6 +97,14 @@ def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
                         _listed(F.col("spans")).alias("spans"))
 
 
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes that an earlier one has."""
+    left = repeated_passages.remove_repeated(_table(spark, root, "documents"))
+    removed = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
