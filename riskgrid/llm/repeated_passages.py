@@ -61,16 +61,16 @@ def anchored_runs(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray,
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` sorted by the ``depth`` or more bytes that follow, by prefix doubling."""
-    key = _eight_bytes(np.append(data, np.zeros(16, np.uint8)))[:len(data)].byteswap()
+    """Positions of ``data``, read in a circle, sorted by ``depth`` or more bytes from there, by prefix doubling."""
+    key = _eight_bytes(np.resize(data, len(data) + 16))[:len(data)].byteswap()
     known = 8
     while True:
         order = np.argsort(key, kind="stable")
         if known >= depth:
             return order
-        rank = np.zeros(len(data) + known, np.uint64)
+        rank = np.empty(len(data), np.uint64)
         rank[order] = np.cumsum(np.append(True, key[order[1:]] != key[order[:-1]]))
-        key = (rank[:len(data)] << np.uint64(32)) | rank[known:]
+        key = (rank << np.uint64(32)) | np.roll(rank, -known)
         known *= 2
 
 
