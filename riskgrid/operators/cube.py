@@ -189,14 +189,14 @@ def cube_correlation(incidents: DataFrame, areas: DataFrame, city_code: str | No
 # ---------------------------------------------------------------------------
 def _hour_index(ts: Column, start_year: int) -> Column:
     start = F.make_timestamp_ntz(F.lit(start_year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return ((epoch_seconds(ts) - epoch_seconds(start)) / 3600).cast("int")
+    return F.floor((epoch_seconds(ts) - epoch_seconds(start)) / 3600).cast("int")
 
 
 def hourly_cells(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,
                  end_year: int) -> DataFrame:
     """Sparse (tract_geoid, hour index from start_year-01-01, risk) of incident hours."""
     scoped = with_population(in_scope(incidents, city_code, start_year, end_year), areas, city_code)
-    return (scoped.withColumn("_h", _hour_index(F.date_trunc("hour", "datetime"), start_year))
+    return (scoped.withColumn("_h", _hour_index(F.col("datetime"), start_year))
             .groupBy("tract_geoid", "_h")
             .agg((F.sum("severity") / F.first("population")).alias("risk")))
 

@@ -11,7 +11,7 @@ is the number of cells per month):
   hist_mean     mean of the tract's 24 history months
   month_mean    tract mean of calendar month m over both history years
   pos_mean      tract mean of position p over the 24 history months
-  cell_mean     mean training target of cell c over training tracts
+  cell_mean     mean training target of cell c over the other training tracts
   month, pos    the cell's coordinates
 """
 
@@ -63,8 +63,18 @@ def cell_rows(rows: DataFrame, grain: str, scale: float = SCALE) -> DataFrame:
 
 
 def with_cell_means(train_cells: DataFrame, *others: DataFrame) -> list[DataFrame]:
-    """Attach ``cell_mean`` (mean training label per cell) to the training frame and others."""
-    means = train_cells.groupBy("cell").agg(F.avg("label").alias("cell_mean"))
-    means = F.broadcast(means)  # one row per target cell: bounded by the grain
-    return [df.join(means, "cell", "left").withColumn("cell_mean", F.coalesce("cell_mean", F.lit(0.0)))
-            for df in (train_cells, *others)]
+    """Attach ``cell_mean``, the mean training label of the cell, to the training frame and others.
+
+    A training row's mean leaves out its own label; otherwise the feature would tell the
+    model part of what it has to predict. A cell without other labels gets 0.
+    """
+    sums = F.broadcast(train_cells.groupBy("cell").agg(  # one row per target cell: bounded by the grain
+        F.sum("label").alias("_sum"), F.count("label").alias("_n")))
+    own = F.coalesce("label", F.lit(0.0)), F.when(F.col("label").isNotNull(), 1).otherwise(0)
+
+    def attach(df: DataFrame, label, n) -> DataFrame:
+        rest = F.col("_n") - n
+        mean = F.when(rest > 0, (F.col("_sum") - label) / rest).otherwise(0.0)
+        return df.join(sums, "cell", "left").withColumn("cell_mean", F.coalesce(mean, F.lit(0.0))).drop("_sum", "_n")
+
+    return [attach(train_cells, *own), *(attach(df, F.lit(0.0), F.lit(0)) for df in others)]

@@ -116,21 +116,21 @@ def zip_incident_counts(spark: SparkSession, root: str) -> DataFrame:
 # Risk
 # ---------------------------------------------------------------------------
 def severity_risk(spark: SparkSession, root: str, city_code: str | None = None,
-                  start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR) -> DataFrame:
+                  start_year: int | None = None, end_year: int | None = None) -> DataFrame:
     """Severity per resident by tract, year, month, weekday and hour."""
     d = _data(spark, root)
     return risk.severity_risk(d.incidents, d.areas, city_code, start_year, end_year)
 
 
 def timestamp_risk(spark: SparkSession, root: str, city_code: str | None = None,
-                   start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR) -> DataFrame:
+                   start_year: int | None = None, end_year: int | None = None) -> DataFrame:
     """Severity per resident by tract and exact incident time."""
     d = _data(spark, root)
     return risk.timestamp_risk(d.incidents, d.areas, city_code, start_year, end_year)
 
 
 def count_rate(spark: SparkSession, root: str, city_code: str | None = None,
-               start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, grain: str = "dow",
+               start_year: int | None = None, end_year: int | None = None, grain: str = "dow",
                split: bool = True) -> DataFrame:
     """Incidents per resident by tract, month and slot, split by offence class."""
     d = _data(spark, root)
@@ -138,7 +138,7 @@ def count_rate(spark: SparkSession, root: str, city_code: str | None = None,
 
 
 def normalised_risk(spark: SparkSession, root: str, city_code: str | None = None,
-                    start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR,
+                    start_year: int | None = None, end_year: int | None = None,
                     grain: str = "hour_of_week") -> DataFrame:
     """Cell risk over the largest cell risk anywhere, at hour-of-week grain."""
     d = _data(spark, root)
@@ -227,7 +227,7 @@ def hourly_series(spark: SparkSession, root: str, city_code: str | None = None,
 
 
 def suppress_outliers(spark: SparkSession, root: str, city_code: str | None = None,
-                      start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR) -> DataFrame:
+                      start_year: int | None = None, end_year: int | None = None) -> DataFrame:
     """Timestamp risks zeroed at or above twenty population deviations."""
     d = _data(spark, root)
     return cube.suppress_outliers(risk.timestamp_risk(d.incidents, d.areas, city_code, start_year, end_year))
@@ -448,7 +448,7 @@ def dense_index(spark: SparkSession, root: str) -> DataFrame:
 def chronological_split(spark: SparkSession, root: str, fraction: float = 0.25) -> DataFrame:
     """Timestamp risk rows with the latest fraction marked for validation."""
     d = _data(spark, root)
-    rows = risk.timestamp_risk(d.incidents, d.areas, None, FIRST_YEAR, LAST_YEAR)
+    rows = risk.timestamp_risk(d.incidents, d.areas)
     return sampling.chronological_split(rows, ["datetime", "tract_geoid"], fraction).select(
         "tract_geoid", "datetime", "risk", "part")
 

@@ -8,8 +8,10 @@ predict 2020. All cells of every populated tract are used.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,20 +126,31 @@ def hour_of_week_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, root: str, grain: str = "dow", folds: int = 3) -> DataFrame:
-    """Cross-validated MSE of forests over 80/100/120 trees and depth 2-6, folds by tract."""
+    """Cross-validated MSE of forests over 80/100/120 trees and depth 2-6, folds by tract.
+
+    Each fold's features are built from the other folds' labels only.
+    """
     _, train_rows, _ = _windows(spark, root, grain)
-    (train,) = with_cell_means(cell_rows(train_rows, grain))
-    train = train.withColumn("fold", F.pmod(F.xxhash64("tract_geoid"), F.lit(folds)).cast("int")).persist()
+    cells = cell_rows(train_rows, grain).withColumn(
+        "fold", F.pmod(F.xxhash64("tract_geoid"), F.lit(folds)).cast("int")).persist()
     rf = forecast.estimator("forest", grain)
     grid = (ParamGridBuilder().addGrid(rf.numTrees, [80, 100, 120])
             .addGrid(rf.maxDepth, [2, 3, 4, 5, 6]).build())
-    from pyspark.ml import Pipeline
-    cv = CrossValidator(estimator=Pipeline(stages=[forecast.assembler(), rf]), estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(metricName="mse", labelCol="label"),
-                        foldCol="fold", parallelism=4, seed=forecast.SEED)
-    model = cv.fit(train)
-    rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m) / SCALE ** 2)
-            for pm, m in zip(grid, model.avgMetrics)]
+    evaluator = RegressionEvaluator(metricName="mse", labelCol="label")
+    errors = [0.0] * len(grid)
+    for fold in range(folds):
+        train, held_out = with_cell_means(cells.filter(F.col("fold") != fold), cells.filter(F.col("fold") == fold))
+        train, held_out = (forecast.assembler().transform(df).persist() for df in (train, held_out))
+
+        def error(params) -> float:
+            return evaluator.evaluate(rf.fit(train, params).transform(held_out))
+
+        with ThreadPool(4) as pool:
+            for i, mse in enumerate(pool.map(error, grid)):
+                errors[i] += mse / folds
+        train.unpersist(), held_out.unpersist()
+    cells.unpersist()
+    rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m) / SCALE ** 2) for pm, m in zip(grid, errors)]
     rows.sort(key=lambda r: (r[2], r[0], r[1]))
     ranked = [(t, dpt, m, i + 1) for i, (t, dpt, m) in enumerate(rows)]
     return spark.createDataFrame(ranked, "trees int, depth int, mean_mse double, rank int")

@@ -1,6 +1,5 @@
--- Incidents from 2014-01-01 00:00 to 2020-01-01 00:00 with their city labels, keys and coordinates.
+-- All incidents with their city labels, keys and coordinates.
 WITH {incident_ctes}
 SELECT i.incident_id, c.city_name AS city, c.state, c.country, i.datetime, i.category,
        i.key1 AS location_key1, i.key2 AS location_key2, i.key3 AS location_key3, i.y AS latitude, i.x AS longitude
 FROM incidents i LEFT JOIN city_registry c USING (city_code)
-WHERE i.datetime BETWEEN TIMESTAMP '2014-01-01' AND TIMESTAMP '2020-01-01'

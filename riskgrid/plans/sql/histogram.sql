@@ -1,9 +1,8 @@
--- Ten equal-width bins of 2014-2019 cell risk from its minimum to its maximum; the last bin is closed.
+-- Ten equal-width bins cell risk from its minimum to its maximum; the last bin is closed.
 WITH {incident_ctes},
 cells AS (
   SELECT sum(i.severity) / max(p.population) AS risk
   FROM incidents i JOIN populated p USING (tract_geoid)
-  WHERE i.year BETWEEN 2014 AND 2019
   GROUP BY i.tract_geoid, i.year, i.month, i.dow, i.hour),
 span AS (SELECT min(risk) AS lo, max(risk) AS hi FROM cells),
 bins AS (

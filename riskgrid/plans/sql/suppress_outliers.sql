@@ -1,9 +1,8 @@
--- Timestamp risks of 2014-2019 zeroed at or above twenty population standard deviations of all of them.
+-- Timestamp risks zeroed at or above twenty population standard deviations of all of them.
 WITH {incident_ctes},
 risks AS (
   SELECT i.tract_geoid, i.datetime, sum(i.severity) / max(p.population) AS risk
   FROM incidents i JOIN populated p USING (tract_geoid)
-  WHERE i.year BETWEEN 2014 AND 2019
   GROUP BY ALL),
 bound AS (SELECT 20 * coalesce(stddev_pop(risk), 0) AS b FROM risks)
 SELECT tract_geoid, datetime, CASE WHEN risk < b THEN risk ELSE 0.0 END AS risk, NOT (risk < b) AS zeroed

@@ -2,5 +2,4 @@
 WITH {incident_ctes}
 SELECT i.tract_geoid, i.datetime, sum(i.severity) / max(p.population) AS risk
 FROM incidents i JOIN populated p USING (tract_geoid)
-WHERE i.year BETWEEN 2014 AND 2019
 GROUP BY ALL

@@ -15,10 +15,11 @@ one version per id, replays and restarts neither lose nor double any row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskgrid.functions.timeparse import epoch_seconds
 from riskgrid.operators.spatial import AreaIndex
 from riskgrid.operators.taxonomy import Taxonomy
 from riskgrid.plans import ingest
@@ -37,8 +38,8 @@ def start_typed_feed_stream(spark: SparkSession, source_dir: str, log_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         candidates = ingest.typed_candidates(batch, city_code, dedupe=False)
         resolved = ingest.resolve_candidates(candidates, taxonomy, index)
-        late = (F.unix_timestamp(F.col("updated_on").cast("timestamp"))
-                - F.unix_timestamp(F.col("datetime").cast("timestamp"))) > MAX_LATENESS_DAYS * 86400
+        late = (epoch_seconds(F.col("updated_on").cast("timestamp_ntz"))
+                - epoch_seconds(F.col("datetime"))) > MAX_LATENESS_DAYS * 86400
         rows = ingest.incident_rows(resolved, with_reason=True).withColumns({
             "late": F.coalesce(late, F.lit(False)), "batch_id": F.lit(batch_id).cast("long")})
         rows.write.mode("append").parquet(log_dir)
@@ -65,6 +66,11 @@ def quarantined(spark: SparkSession, log_dir: str) -> DataFrame:
     return _latest(spark.read.parquet(log_dir)).filter(F.col("reason").isNotNull())
 
 
+def _hour_start(ts: Column) -> Column:
+    """The full hour of a wall-clock time, in any session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_counts(spark: SparkSession, log_dir: str) -> tuple[DataFrame, DataFrame]:
     """(counts, dropped): incidents and summed severity per tract and hour over each
     record's latest accepted version (records more than 30 days late are dropped on
@@ -72,7 +78,7 @@ def hourly_counts(spark: SparkSession, log_dir: str) -> tuple[DataFrame, DataFra
     log = spark.read.parquet(log_dir)
     dropped = log.filter("late").agg(F.count(F.lit(1)).alias("dropped_late"))
     latest = _latest(log.filter(~F.col("late"))).filter(F.col("reason").isNull())
-    counts = (latest.withColumn("hour_start", F.date_trunc("hour", "datetime").cast("timestamp_ntz"))
+    counts = (latest.withColumn("hour_start", _hour_start(F.col("datetime")))
               .groupBy("tract_geoid", "hour_start")
               .agg(F.count_distinct("incident_id").alias("n"), F.sum("severity").cast("long").alias("severity_sum")))
     return counts, dropped
