@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,17 @@ from riskgrid.session import scratch_path
 from riskgrid.sources.tables import Tables
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever a file below ``root`` is added, removed or rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 class RiskData:
     """Lazily built DataFrames over one folder of raw tables.
 
@@ -24,17 +36,17 @@ class RiskData:
     ``incidents`` the union of both feeds' usable incident rows. ``RiskData.of``
     shares one instance per session and folder, so the small cached lookups
     (alias tables, grid index, populated tracts) are built once however many
-    jobs run, and the feeds are ingested once: the first job that reads
+    jobs run, and the feeds are ingested once per version of the input files: the first job that reads
     ``incidents`` writes them as a Parquet table partitioned by city and year
     below the session's checkpoint folder, and every job reads that table,
     with city and year filters pruning partitions.
     """
 
-    _shared: dict[tuple[int, str], "RiskData"] = {}
+    _shared: dict[tuple[str, str, str], "RiskData"] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "RiskData":
-        key = (id(spark), root)
+        key = (spark.sparkContext.applicationId, root, input_version(spark, root))
         if key not in cls._shared:
             cls._shared[key] = cls(spark, root)
         return cls._shared[key]

@@ -415,13 +415,15 @@ def _monthly_series(d: RiskData, first_year: int = 2014, last_year: int = 2019)
 
 
 def seasonal_arima_by_block(spark: SparkSession, root: str) -> DataFrame:
-    """Per tract, the lowest-AIC seasonal ARIMA order over 0/1 orders and its coefficients."""
+    """Per tract, the lowest-AIC seasonal ARIMA order over 0/1 orders and its coefficients.
+
+    The search runs once; its result, with the orders that failed and why, is saved as
+    ``seasonal_arima`` in the model store.
+    """
     from riskgrid.operators import series
-    d = RiskData.of(spark, root)
-    monthly = _monthly_series(d).persist()
-    failures = series.seasonal_arima_failures(monthly)
-    ObjectStore(spark, scratch_path(spark, "seasonal_arima")).save_frame("failures", failures)
-    return series.seasonal_arima(monthly)
+    store = ObjectStore.of(spark, root)
+    store.save_frame("seasonal_arima", series.seasonal_arima_search(_monthly_series(RiskData.of(spark, root))))
+    return store.load_frame("seasonal_arima").filter("error is null").drop("error")
 
 
 def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,15 @@ place; nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from riskgrid.session import checkpoint_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,6 +46,20 @@ class ObjectStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "ObjectStore":
+        """The one store that belongs to a folder of raw tables, below the shared checkpoint folder.
+
+        Later runs, and other jobs over the same folder, find what was saved here.
+        """
+        label = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{checkpoint_root(spark)}/riskgrid/store-{label}")
+
+    def has(self, name: str) -> bool:
+        """Whether a frame or model of this name was saved."""
+        folder = f"{self.root}/{name}"
+        return any(_latest(self.spark, folder, marker) for marker in ("_SUCCESS", "metadata/_SUCCESS"))
+
     def save_frame(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/{_new_version()}"
         df.write.mode("errorifexists").parquet(path)
