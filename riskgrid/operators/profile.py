@@ -119,7 +119,3 @@ def histogram(df: DataFrame, value: str, edges=None, bins: int = 10) -> DataFram
                                    "bin int, lower double, upper double")
     return (bounds.join(F.broadcast(counts), "bin", "left")
             .select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("n")))
-
-
-def scalar_max(df: DataFrame, column: str):
-    return scalar(df.agg(F.max(column).alias("m")), "m")

@@ -109,6 +109,12 @@ class DuplicateKeys(ValueError):
     """An update carries the same key more than once."""
 
 
+def with_prediction_columns(areas: DataFrame) -> DataFrame:
+    """``areas`` with null ``prediction``, ``year`` and ``month`` where it lacks them."""
+    kinds = {"prediction": "array<double>", "year": "int", "month": "int"}
+    return areas.withColumns({c: F.lit(None).cast(t) for c, t in kinds.items() if c not in areas.columns})
+
+
 def publish(areas: DataFrame, updates: DataFrame, key: str = "tract_geoid",
             value_col: str = "forecast") -> DataFrame:
     """Area rows with ``prediction``, ``year`` and ``month`` set from matching updates.
@@ -121,13 +127,10 @@ def publish(areas: DataFrame, updates: DataFrame, key: str = "tract_geoid",
     dup = updates.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeys(f"repeated {key} in forecast updates: {dup[0][key]}")
-    current = areas
-    for c, t in (("prediction", "array<double>"), ("year", "int"), ("month", "int")):
-        if c not in current.columns:
-            current = current.withColumn(c, F.lit(None).cast(t))
+    current = with_prediction_columns(areas)
     upd = updates.select(key, F.col(value_col).alias("_p"), F.col("year").alias("_y"),
                          F.col("month").alias("_mo"), F.lit(True).alias("_hit"))
-    joined = current.join(broadcast_if_small(upd), key, "left")
+    joined = current.join(upd, key, "left")
     hit = F.col("_hit").isNotNull()
     return joined.withColumns({
         "prediction": F.when(hit, F.col("_p")).otherwise(F.col("prediction")),

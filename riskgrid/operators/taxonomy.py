@@ -115,16 +115,6 @@ def classify_offence(df: DataFrame, raw: str, offense_aliases: DataFrame) -> Dat
     )).classify_offence(df, raw)
 
 
-def classify_premise(df: DataFrame, raw: str, premise_aliases: DataFrame) -> DataFrame:
-    """One-off form of ``Taxonomy.classify_premise``."""
-    lookup = broadcast_if_small(premise_lookup(premise_aliases)).select(
-        F.col("alias").alias("_palias"), *[F.col(k).alias(f"_p_{k}") for k in PREMISE_KEYS])
-    joined = df.join(lookup, F.col(raw) == F.col("_palias"), "left")
-    return joined.withColumns({
-        k: F.coalesce(F.col(f"_p_{k}"), F.lit(DEFAULT_PREMISE)) for k in PREMISE_KEYS
-    }).drop("_palias", *[f"_p_{k}" for k in PREMISE_KEYS])
-
-
 def class_codes(ppo: Column, violence: Column) -> dict[str, Column]:
     """Integer codes of the offence class: ppo_code and violence_code."""
     ppo_map = F.create_map(*[x for k, v in PPO_CODES.items() for x in (F.lit(k), F.lit(v))])

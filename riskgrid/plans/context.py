@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from riskgrid.operators.spatial import AreaIndex
 from riskgrid.operators.taxonomy import Taxonomy
 from riskgrid.plans.ingest import (
-    INCIDENT_COLUMNS, load_boundaries, load_text_feed, load_typed_feed, parse_areas, write_incidents,
+    INCIDENT_COLUMNS, load_boundaries, load_text_feed, load_typed_feed, parse_areas, write_resolved,
 )
 from riskgrid.session import scratch_path
 from riskgrid.sources.tables import Tables
@@ -48,11 +48,12 @@ class RiskData:
     def of(cls, spark: SparkSession, root: str) -> "RiskData":
         key = (spark.sparkContext.applicationId, root, input_version(spark, root))
         if key not in cls._shared:
-            cls._shared[key] = cls(spark, root)
+            cls._shared[key] = cls(spark, root, key[2])
         return cls._shared[key]
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: str = ""):
         self.spark = spark
+        self.version = version or input_version(spark, root)
         self.root = root
         self.tables = Tables(spark, root)
 
@@ -92,8 +93,19 @@ class RiskData:
 
     @cached_property
     def incidents(self) -> DataFrame:
-        ingested = self.typed_incidents.unionByName(self.text_incidents)
-        path = scratch_path(self.spark, "incident")
-        write_incidents(ingested, path)
-        schema = T.StructType([ingested.schema[c] for c in INCIDENT_COLUMNS])
+        path = f"{self._ingest_path}/table=incident"
+        schema = T.StructType([self.typed_incidents.schema[c] for c in INCIDENT_COLUMNS])
         return self.spark.read.schema(schema).parquet(path).select(*INCIDENT_COLUMNS)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Rows that the ingest left out, with the ``reason``."""
+        whole = self.spark.read.parquet(self._ingest_path)
+        return whole.filter(F.col("table") == "quarantine").drop("table")
+
+    @cached_property
+    def _ingest_path(self) -> str:
+        """Folder of both feeds' rows, written in one pass as an incident and a quarantine table."""
+        path = scratch_path(self.spark, "ingest")
+        write_resolved(self.typed_resolved().unionByName(self.text_resolved()), path)
+        return path

@@ -197,22 +197,15 @@ def load_text_feed(text_feed: DataFrame, taxonomy: Taxonomy, index: AreaIndex,
     return incident_rows(resolved, with_reason)
 
 
-def write_incidents(incidents: DataFrame, path: str) -> None:
-    """Write incidents partitioned by city and year, replacing only the partitions written.
-
-    A rebalance on (city, year) lets adaptive execution size the write tasks:
-    small city-years are packed together and a hot one is split over several
-    tasks, so files stay near the advisory size instead of one file per task and
-    city-year. Each task sorts its rows so it writes one file per partition it
-    holds, clustered by tract and time for row-group pruning.
-    """
-    (incidents.hint("rebalance", "city_code", "year")
-     .sortWithinPartitions("city_code", "year", "tract_geoid", "datetime")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("city_code", "year").parquet(path))
-
+def write_resolved(rows: DataFrame, path: str) -> None:
+    """Write usable and rejected rows (``reason`` set) as tables ``incident`` and ``quarantine`` below ``path``.
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected rows with their reason, partitioned by city and reason."""
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("city_code", "reason").parquet(path))
+    Both are partitioned by city and year. A rebalance on the partition columns lets
+    adaptive execution size the write tasks: small city-years are packed together and a
+    hot one is split over several tasks. Each task sorts its rows, so it writes one file
+    per partition it holds, clustered by tract and time for row-group pruning.
+    """
+    columns = ("table", "city_code", "year")
+    (rows.withColumn("table", F.when(F.col("reason").isNull(), "incident").otherwise("quarantine"))
+     .hint("rebalance", *columns).sortWithinPartitions(*columns, "tract_geoid", "datetime")
+     .write.mode("errorifexists").partitionBy(*columns).parquet(path))

@@ -23,6 +23,7 @@ from riskgrid.operators.spatial import AreaIndex
 from riskgrid.operators.util import broadcast_if_small
 from riskgrid.plans import ingest
 from riskgrid.plans.context import RiskData
+from riskgrid.sources.store import ObjectStore
 
 FIRST_YEAR, LAST_YEAR = risk.FIRST_YEAR, risk.LAST_YEAR
 # The forecast is made as of this date: its trailing year is the feeds' last year.
@@ -33,28 +34,48 @@ def _data(spark: SparkSession, root: str) -> RiskData:
     return RiskData.of(spark, root)
 
 
+def _saved(store: ObjectStore, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the store's table ``name`` and return the written table."""
+    store.save_frame(name, rows)
+    return store.load_frame(name)
+
+
 # ---------------------------------------------------------------------------
 # Ingest
 # ---------------------------------------------------------------------------
 def load_typed_feed(spark: SparkSession, root: str) -> DataFrame:
-    """City CA's incidents: latest version per record, classified and placed in a tract."""
-    return _data(spark, root).typed_incidents
+    """City CA's incidents: latest version per record, classified and placed in a tract.
+
+    The rows come from the written incident table; those left out are in the quarantine table.
+    """
+    return _data(spark, root).incidents.filter(F.col("city_code") == "CA")
 
 
 def load_text_feed(spark: SparkSession, root: str) -> DataFrame:
-    """City CB's incidents from the free-text feed."""
-    return _data(spark, root).text_incidents
+    """City CB's incidents from the free-text feed, as written to the incident table."""
+    return _data(spark, root).incidents.filter(F.col("city_code") == "CB")
 
 
 def load_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """The area table: tract multipolygon, bounding box and resident count."""
-    return _data(spark, root).areas
+    """The area table: tract multipolygon, bounding box and resident count.
+
+    It is written as ``boundaries``, and the census blocks that match no tract as
+    ``unmatched_census_blocks``.
+    """
+    d, store = _data(spark, root), ObjectStore.of(spark, root)
+    store.save_frame("unmatched_census_blocks",
+                     ingest.unmatched_census_blocks(d.tables.tract_bounds, d.tables.census_pop))
+    return _saved(store, "boundaries", d.areas)
 
 
 def load_zip_areas(spark: SparkSession, root: str, city_code: str | None = None,
                    zip_codes: list[str] | None = None) -> DataFrame:
-    """ZIP areas of a city on an allow list (exact text); None keeps all of them."""
-    z = _data(spark, root).tables.zip_areas
+    """ZIP areas of a city on an allow list (exact text; None keeps all of them), written as ``zip_area``."""
+    return _saved(ObjectStore.of(spark, root), "zip_area", zip_area_rows(_data(spark, root), city_code, zip_codes))
+
+
+def zip_area_rows(d: RiskData, city_code: str | None = None, zip_codes: list[str] | None = None) -> DataFrame:
+    z = d.tables.zip_areas
     if city_code is not None:
         z = z.filter(F.col("city_code") == city_code)
     if zip_codes is not None:
@@ -65,9 +86,10 @@ def load_zip_areas(spark: SparkSession, root: str, city_code: str | None = None,
 
 
 def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Offence and premise dimension rows built from the alias lists."""
+    """Offence and premise dimension rows built from the alias lists, written as ``dimension``."""
     t = _data(spark, root).tables
-    return taxonomy.dimension_rows(t.offense_aliases, t.premise_aliases)
+    return _saved(ObjectStore.of(spark, root), "dimension",
+                  taxonomy.dimension_rows(t.offense_aliases, t.premise_aliases))
 
 
 def point_in_polygon(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +124,7 @@ def event_time(spark: SparkSession, root: str) -> DataFrame:
 def zip_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and summed severity strictly inside each ZIP area, over all years."""
     d = _data(spark, root)
-    zips = load_zip_areas(spark, root)
+    zips = zip_area_rows(d)
     index = AreaIndex(zips, group="city_code", area_id="zipcode")
     hits = (index.matches(d.incidents.select("city_code", "x", "y", "severity"), out="zipcode")
             .groupBy("zipcode").agg(F.count(F.lit(1)).alias("incidents"),
@@ -237,14 +259,54 @@ def suppress_outliers(spark: SparkSession, root: str, city_code: str | None = No
 # Serving
 # ---------------------------------------------------------------------------
 def seasonal_naive_publish(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Trailing-year forecast per tract (the rows published onto the area table)."""
+    """Trailing-year forecast per tract, published onto the stored area table."""
+    store = ObjectStore.of(spark, root)
+    forecasts = _saved(store, "seasonal_naive", _seasonal_naive(spark, root, as_of))
+    publish_forecasts(spark, root, forecasts)
+    return forecasts
+
+
+def _seasonal_naive(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     d = _data(spark, root)
     return serving.seasonal_naive(d.incidents, d.areas, as_of)
 
 
+def published_areas(spark: SparkSession, root: str) -> DataFrame:
+    """The area table with the forecasts published so far, null where a tract has none."""
+    areas, store = _data(spark, root).areas, ObjectStore.of(spark, root)
+    if not store.has("area"):
+        return serving.with_prediction_columns(areas)
+    earlier = store.load_frame("area").select("tract_geoid", "prediction", "year", "month")
+    return areas.join(earlier, "tract_geoid", "left")
+
+
+def publish_forecasts(spark: SparkSession, root: str, forecasts: DataFrame) -> None:
+    """Set the forecasts on their area rows and save the table; other rows keep what they have."""
+    ObjectStore.of(spark, root).save_frame("area", serving.publish(published_areas(spark, root), forecasts))
+
+
+def forecast_lookup(spark: SparkSession, root: str, tract_geoid: int | None = None, city_code: str | None = None,
+                    as_of: dt.date = dt.date(2018, 12, 15)) -> DataFrame:
+    """The forecast published for a date: that of one tract, of a city's tracts, or of all.
+
+    The first lookup of a date publishes it onto an area table of its own; later ones
+    only read that table. Tracts without a forecast have nulls.
+    """
+    store, d = ObjectStore.of(spark, root), _data(spark, root)
+    name = f"area-{as_of}-{d.version[:16]}"
+    if not store.has(name):
+        store.save_frame(name, serving.publish(d.areas, _seasonal_naive(spark, root, as_of)))
+    rows = store.load_frame(name)
+    if tract_geoid is not None:
+        rows = rows.filter(F.col("tract_geoid") == tract_geoid)
+    if city_code is not None:
+        rows = rows.filter(F.col("city_code") == city_code)
+    return rows.select("city_code", "tract_geoid", "year", "month", F.col("prediction").alias("forecast"))
+
+
 def pack_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Serving rows: each tract's forecast as hexadecimal little-endian float64."""
-    return serving.pack_forecast(seasonal_naive_publish(spark, root, as_of))
+    return serving.pack_forecast(_seasonal_naive(spark, root, as_of))
 
 
 def unpack_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -254,7 +316,7 @@ def unpack_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 
 def monthly_totals(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each tract's published forecast rolled up to twelve monthly sums."""
-    return serving.monthly_totals(seasonal_naive_publish(spark, root, as_of))
+    return serving.monthly_totals(_seasonal_naive(spark, root, as_of))
 
 
 # ---------------------------------------------------------------------------

@@ -20,9 +20,8 @@ from riskgrid.operators.features import FEATURES, SCALE, cell_rows, with_cell_me
 from riskgrid.operators.ordering import positions
 from riskgrid.operators.sampling import uniform
 from riskgrid.operators.util import explode_rows
-from riskgrid.operators.serving import publish
 from riskgrid.plans.context import RiskData
-from riskgrid.session import scratch_path
+from riskgrid.plans.jobs import publish_forecasts
 from riskgrid.sources.store import ObjectStore
 
 TRAIN_YEAR, TEST_YEAR, LATEST_YEAR = 2015, 2016, 2018
@@ -47,7 +46,7 @@ def forest_forecast(spark: SparkSession, root: str, grain: str = "dow", save: bo
     _, train, test = _windows(spark, root, grain)
     preds, model = forecast.forecast("forest", grain, train, test)
     if save:
-        store = ObjectStore(spark, scratch_path(spark, "forest_forecast"))
+        store = ObjectStore.of(spark, root)
         store.save_model(f"forest_{grain}", model)
         store.save_frame(f"forest_{grain}_metrics", metrics.regression_metrics(preds))
     return preds
@@ -214,13 +213,16 @@ def forest_forecast_publish(spark: SparkSession, root: str, save: bool = True) -
            .select("tract_geoid", F.lit(FORECAST_YEAR).alias("year"), F.lit(1).alias("month"),
                    F.transform("forecast", lambda v: F.greatest(v, F.lit(0.0))).alias("forecast")))
     if save:
-        store = ObjectStore(spark, scratch_path(spark, "forest_forecast_publish"))
+        store = ObjectStore.of(spark, root)
         store.save_model("forest_dow", mw)
         store.save_model("forest_hour", mh)
+        store.save_frame("cells_dow", tw)
+        store.save_frame("cells_hour", th)
         store.save_frame("metrics_dow", metrics.regression_metrics(forecast.predict(mw, tw)))
         store.save_frame("metrics_hour", metrics.regression_metrics(forecast.predict(mh, th)))
-        out = out.persist()
-        store.save_frame("areas", publish(d.areas.drop("shape"), out))
+        store.save_frame("forest_forecast", out)
+        out = store.load_frame("forest_forecast")
+        publish_forecasts(spark, root, out)
     return out
 
 
@@ -251,25 +253,35 @@ def class_forecast_publish(spark: SparkSession, root: str, save: bool = True) ->
         "tract_geoid", F.lit(FORECAST_YEAR).alias("year"), F.lit(1).alias("month"),
         F.transform("forecast", lambda v: F.greatest(v, F.lit(0.0))).alias("forecast"))
     if save:
-        store = ObjectStore(spark, scratch_path(spark, "class_forecast_publish"))
+        store = ObjectStore.of(spark, root)
         store.save_model("forest_dow_class", mw)
         store.save_model("forest_hour_class", mh)
-        store.save_frame("weights", spark.createDataFrame(
-            [("dow_class", i, w) for i, w in enumerate(ww)] + [("hour_class", i, w) for i, w in enumerate(wh)],
-            "grain string, cell int, weight double"))
-        out = out.persist()
-        store.save_frame("areas", publish(d.areas.drop("shape"), out))
+        store.save_frame("weights", _weight_rows(spark, ww, wh))
+        store.save_frame("class_forecast", out)
+        out = store.load_frame("class_forecast")
+        publish_forecasts(spark, root, out)
     return out
 
 
+def _weight_rows(spark: SparkSession, dow: list[float], hour: list[float]) -> DataFrame:
+    return spark.createDataFrame([("dow_class", i, float(w)) for i, w in enumerate(dow)]
+                                 + [("hour_class", i, float(w)) for i, w in enumerate(hour)],
+                                 "grain string, cell int, weight double")
+
+
 def forecast_next_year(spark: SparkSession, root: str) -> DataFrame:
-    """Saved weekday and hourly forests applied, unchanged, to the latest two years."""
-    d = RiskData.of(spark, root)
-    store = ObjectStore(spark, scratch_path(spark, "forecast_next_year"))
+    """Saved weekday and hourly forests applied, unchanged, to the latest two years.
+
+    The models are those that ``forest_forecast`` saved; it is run only for a grain that has none yet.
+    """
+    d, store = RiskData.of(spark, root), ObjectStore.of(spark, root)
     preds = {}
     for grain in ("dow", "hour"):
-        model, _, latest, _ = _fit_grain(d, grain)
-        store.save_model(f"forest_{grain}", model)
+        if not store.has(f"forest_{grain}"):
+            forest_forecast(spark, root, grain)
+        train_rows = cube.history_target(d.incidents, d.areas, None, grain, TRAIN_YEAR)
+        latest_rows = cube.history_target(d.incidents, d.areas, None, grain, LATEST_YEAR)
+        _, latest = with_cell_means(cell_rows(train_rows, grain), cell_rows(latest_rows, grain))
         preds[grain] = forecast.predict(store.load_model(f"forest_{grain}"), latest)
     return blend.blend_cells(blend.fixed_blend_vectors(preds["dow"], preds["hour"]))
 
@@ -346,28 +358,24 @@ def period_means(spark: SparkSession, root: str, grain: str = "dow") -> DataFram
 
 def save_and_load(spark: SparkSession, root: str, run_name: str = "default") -> DataFrame:
     """Save training rows, blend weights and a fitted forest under a run name, load them
-    back, and report whether each round trip is identical."""
-    d = RiskData.of(spark, root)
-    store = ObjectStore(spark, f"{scratch_path(spark, 'saved')}/{run_name}")
+    back, and report whether each round trip is identical. A rerun replaces them by name."""
+    d, store = RiskData.of(spark, root), ObjectStore.of(spark, root)
     _, train_rows, test_rows = _windows(spark, root, "dow")
     train, test = forecast.frames(train_rows, test_rows, "dow")
     model = forecast.fit("forest", "dow", train)
-    weights = metrics.agreement(forecast.predict(model, test)).groupBy("cell").agg(
-        F.avg(F.coalesce("agreement", F.lit(0.0))).alias("weight"))
+    weights = _weight_rows(spark, *_class_inputs(d)[4:6])
     out = []
     for name, frame in (("history_target", train_rows), ("weights", weights)):
-        frame = frame.persist()
-        store.save_frame(name, frame)
-        back = store.load_frame(name)
+        store.save_frame(f"{run_name}/{name}", frame)
+        back = store.load_frame(f"{run_name}/{name}")
         same = frame.exceptAll(back).limit(1).count() == 0 and back.exceptAll(frame).limit(1).count() == 0
         out.append((name, frame.count(), back.count(), same))
-    store.save_model("forest_dow", model)
-    loaded = store.load_model("forest_dow")
-    a = forecast.predict(model, test).select("tract_geoid", "cell", F.col("prediction").alias("p1"))
-    b = forecast.predict(loaded, test).select("tract_geoid", "cell", F.col("prediction").alias("p2"))
-    diff = a.join(b, ["tract_geoid", "cell"], "full").filter(~F.col("p1").eqNullSafe(F.col("p2"))).limit(1).count()
-    n = test.count()
-    out.append(("forest_dow", n, n, diff == 0))
+    store.save_model(f"{run_name}/forest_dow", model)
+    before = forecast.predict(model, test).select("tract_geoid", "cell", F.col("prediction").alias("p1"))
+    after = forecast.predict(store.load_model(f"{run_name}/forest_dow"), test).select(
+        "tract_geoid", "cell", F.col("prediction").alias("p2"))
+    differ = before.join(after, ["tract_geoid", "cell"], "full").filter(~F.col("p1").eqNullSafe(F.col("p2")))
+    out.append(("forest_dow", before.count(), after.count(), differ.limit(1).count() == 0))
     return spark.createDataFrame(out, "name string, rows_written bigint, rows_read bigint, identical boolean")
 
 

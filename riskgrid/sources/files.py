@@ -13,12 +13,3 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read CSV files with a header line under a declared schema (no inference)."""
     return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it
-    holds: a rerun for one city leaves every other city's files untouched. A
-    rebalance on the partition columns lets adaptive execution pack small
-    partitions and split large ones, so file sizes follow the data."""
-    (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))

@@ -60,11 +60,22 @@ class ObjectStore:
         folder = f"{self.root}/{name}"
         return any(_latest(self.spark, folder, marker) for marker in ("_SUCCESS", "metadata/_SUCCESS"))
 
-    def save_frame(self, name: str, df: DataFrame) -> str:
+    def save_frame(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Save ``df`` as the new version of ``name``. A rebalance on the partition columns packs
+        small partitions and splits large ones, so that file sizes follow the data."""
         path = f"{self.root}/{name}/{_new_version()}"
-        df.write.mode("errorifexists").parquet(path)
+        rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
+    def members(self, name: str) -> list[str]:
+        """Names of the frames saved as ``name``/<member>, such as a table's cities."""
+        fs, folder, _ = _fs(self.spark, f"{self.root}/{name}")
+        if not fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        return sorted(n for n in names if self.has(f"{name}/{n}"))
+
     def load_frame(self, name: str) -> DataFrame:
         path = _latest(self.spark, f"{self.root}/{name}", "_SUCCESS")
         if path is None:
