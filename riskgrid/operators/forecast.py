@@ -40,8 +40,10 @@ def estimator(name: str, grain: str, train: DataFrame | None = None, seed: int =
     """
     if name == "forest":
         trees, depth = FOREST_SETTINGS[grain]
-        return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all",
-                                     seed=seed, labelCol=label)
+        # Hour-of-week cells are nearly all zero: small leaves and like trees would learn single incidents.
+        leaf, features = (50, "onethird") if grain == "hour_of_week" else (1, "all")
+        return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy=features,
+                                     minInstancesPerNode=leaf, seed=seed, labelCol=label)
     if name == "boosted":
         return GBTRegressor(seed=seed, labelCol=label)
     if name == "tree":
