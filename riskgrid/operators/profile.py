@@ -35,24 +35,22 @@ def _long_values(df: DataFrame, columns) -> DataFrame:
 
 def value_counts(df: DataFrame, columns) -> DataFrame:
     """Per column and non-null value: count, share of non-null rows, and rank by count
-    (descending, ties by value)."""
-    from pyspark.sql import Window
+    (descending, ties by value). Ranks come from a distributed sort, since free text can
+    have as many values as rows."""
     counts = (_long_values(df, columns).filter(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    w_total = Window.partitionBy("column_name")
-    w_rank = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select(
-        "column_name", "value", "n",
-        (F.col("n") / F.sum("n").over(w_total)).alias("share"),
-        F.row_number().over(w_rank).cast("int").alias("rank"))
+    totals = F.broadcast(counts.groupBy("column_name").agg(F.sum("n").alias("_total")))  # one row per column
+    ranked = positions(counts, [F.col("n").desc(), F.col("value")], group="column_name", out="_at")
+    return ranked.join(totals, "column_name").select(
+        "column_name", "value", "n", (F.col("n") / F.col("_total")).alias("share"),
+        (F.col("_at") + 1).cast("int").alias("rank"))
 
 
 def distinct_values(df: DataFrame, columns) -> DataFrame:
     """Per column and distinct value (null included): the number of distinct non-null values."""
-    from pyspark.sql import Window
-    d = _long_values(df, columns).distinct()
-    w = Window.partitionBy("column_name")
-    return d.withColumn("n_distinct", F.count("value").over(w).cast("long"))
+    distinct = _long_values(df, columns).distinct()
+    totals = F.broadcast(distinct.groupBy("column_name").agg(F.count("value").alias("n_distinct")))  # one row per column
+    return distinct.join(totals, "column_name").select("column_name", "value", "n_distinct")
 
 
 def search_values(df: DataFrame, column: str, pattern: str) -> DataFrame:

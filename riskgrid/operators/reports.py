@@ -127,11 +127,12 @@ def peak_hours(located: DataFrame, forecasts: DataFrame, areas: DataFrame) -> Da
 def visit_vs_city(located: DataFrame, forecasts: DataFrame, areas: DataFrame,
                   hours=VISIT_HOURS) -> DataFrame:
     """Per visitor request: tract and city mean forecast over the visit's days and
-    daytime hours, and the tract's excess over the city in percent."""
+    daytime hours, and the tract's excess over the city in percent. A visitor who names no
+    dates has nulls."""
     h = _visit_hour_means(located, forecasts, areas).filter(F.col("hour").isin(list(hours)))
-    agg = h.groupBy("request_id", "tract_geoid").agg(F.avg("mean_risk").alias("tract_mean"),
-                                                      F.avg("city_risk").alias("city_mean"))
-    return agg.withColumn("pct", F.when(F.col("city_mean") != 0,
+    means = h.groupBy("request_id").agg(F.avg("mean_risk").alias("tract_mean"), F.avg("city_risk").alias("city_mean"))
+    visitors = located.filter(F.lower(F.trim(F.col("kind"))) == "visitor").select("request_id", "tract_geoid")
+    return visitors.join(means, "request_id", "left").withColumn("pct", F.when(F.col("city_mean") != 0,
                                         100 * (F.col("tract_mean") - F.col("city_mean")) / F.col("city_mean")))
 
 

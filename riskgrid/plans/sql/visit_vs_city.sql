@@ -2,7 +2,8 @@
 WITH {incident_ctes},
 {request_ctes},
 {visit_ctes}
-SELECT request_id, tract_geoid, avg(mean_risk) AS tract_mean, avg(city_risk) AS city_mean,
+SELECT l.request_id, l.tract_geoid, avg(mean_risk) AS tract_mean, avg(city_risk) AS city_mean,
        CASE WHEN avg(city_risk) <> 0 THEN 100 * (avg(mean_risk) - avg(city_risk)) / avg(city_risk) END AS pct
-FROM hour_means WHERE hour BETWEEN 9 AND 21
-GROUP BY request_id, tract_geoid
+FROM located l LEFT JOIN hour_means h ON h.request_id = l.request_id AND h.hour BETWEEN 9 AND 21
+WHERE lower(trim(l.kind)) = 'visitor'
+GROUP BY l.request_id, l.tract_geoid
