@@ -65,34 +65,43 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     key = _eight_bytes(np.resize(data, len(data) + 16))[:len(data)].byteswap()
     known = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if known >= depth:
             return order
         rank = np.empty(len(data), np.uint64)
-        rank[order] = np.cumsum(np.append(True, key[order[1:]] != key[order[:-1]]))
+        ordered = key[order]
+        rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
         key = (rank << np.uint64(32)) | np.roll(rank, -known)
         known *= 2
 
 
-def common_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def common_prefix_groups(data: np.ndarray, length: int, left: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The suffix order, and for each suffix in it the number of its group with ``length`` common bytes.
 
-    Two neighbouring suffixes with the same first byte differ at depth d + 1 exactly if
+    Shorter common prefixes than an anchor (``_KMER`` bytes) settle nothing, so these bytes
+    are compared at once, as two numbers. From there on, two neighbouring suffixes with the same first byte differ at depth d + 1 exactly if
     the suffixes one byte later lie in different intervals at depth d. The transform's
     stable order leads from each suffix to that one, so every round extends all
     intervals backwards by a byte and settles the common prefixes of the next length.
+
+    ``left`` tells how many bytes stand between each position and a separator that
+    occurs nowhere else. A suffix is followed no further than that.
     """
     order = suffix_order(data, length)
-    before = data[order - 1]
-    later = np.argsort(before, kind="stable")
-    first = data[order]
-    split = np.append(True, first[1:] != first[:-1])
+    later = np.argsort(data[order - 1], kind="stable")
+    words = _eight_bytes(np.resize(data, len(data) + _KMER))
+    first, second = words[order], words[order + 8]
+    split = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
     undecided = np.flatnonzero(~split)
-    for _ in range(length - 1):
+    one, other = later[undecided], later[undecided - 1]
+    room = np.full(len(undecided), length) if left is None else np.minimum(
+        left[order[undecided]], left[order[undecided - 1]])
+    for depth in range(_KMER, length):
         group = np.cumsum(split, dtype=np.int32)
-        found = group[later[undecided]] != group[later[undecided - 1]]
+        found = (group[one] != group[other]) | (room <= depth)
         split[undecided[found]] = True
-        undecided = undecided[~found]
+        same = ~found
+        undecided, one, other, room = undecided[same], one[same], other[same], room[same]
     return order, np.cumsum(split) - 1
 
 
@@ -100,10 +109,14 @@ def _covered_windows(texts: list[bytes], owner: np.ndarray, length: int) -> list
     """(text, start, end) of the runs of bytes in windows that a text with a smaller owner also has."""
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
-    order, group = common_prefix_groups(np.frombuffer(b"\0".join(texts) + b"\0", np.uint8), length)
-    text = np.repeat(np.arange(len(texts)), sizes)[order]
-    whole = order - begins[text] + length < sizes[text]
-    order, group, text = order[whole], group[whole], text[whole]
+    text = np.repeat(np.arange(len(texts)), sizes)
+    left = (begins + sizes - 1)[text] - np.arange(len(text))
+    # No UTF-8 text holds the separator.
+    data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
+    order, group = common_prefix_groups(data, length, left)
+    whole = left[order] >= length
+    order, group = order[whole], group[whole]
+    text = text[order]
     lowest = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(lowest, group, owner[text])
     hit = np.sort(order[lowest[group] < owner[text]])
@@ -135,22 +148,26 @@ def repeated_in_part(ids: np.ndarray, starts: np.ndarray, anchors: np.ndarray, t
     order = np.argsort(anchor, kind="stable")
     edge = np.flatnonzero(np.append(True, anchor[order[1:]] != anchor[order[:-1]]))
     counts = np.diff(np.append(edge, len(order)))
+    if len(order):  # texts of one document alone cannot repeat another's
+        own = lowest[order]
+        counts[np.minimum.reduceat(own, edge) == np.maximum.reduceat(own, edge)] = 0
     owners = np.flatnonzero(~copies)
     owners = owners[np.argsort(which[owners], kind="stable")]
+    owned = which[owners]
     block, size = [], 0
     for begin, count in zip(edge[counts > 1].tolist(), counts[counts > 1].tolist()):
         block += order[begin:begin + count].tolist()
         size += int(sizes[order[begin:begin + count]].sum())
         if size >= BLOCK_BYTES:
-            yield from _block(block, distinct, lowest, owners, which, ids, starts, length)
+            yield from _block(block, distinct, lowest, owners, owned, ids, starts, length)
             block, size = [], 0
     if block:
-        yield from _block(block, distinct, lowest, owners, which, ids, starts, length)
+        yield from _block(block, distinct, lowest, owners, owned, ids, starts, length)
 
 
-def _block(block, distinct, lowest, owners, which, ids, starts, length) -> Iterator[tuple[int, int, int]]:
+def _block(block, distinct, lowest, owners, owned, ids, starts, length) -> Iterator[tuple[int, int, int]]:
     for text, begin, end in _covered_windows([distinct[i] for i in block], lowest[block], length):
-        low, high = np.searchsorted(which[owners], [block[text], block[text] + 1])
+        low, high = np.searchsorted(owned, [block[text], block[text] + 1])
         for i in owners[low:high].tolist():
             yield int(ids[i]), int(starts[i]) + begin, int(starts[i]) + end
 
