@@ -3,7 +3,8 @@
 Assigned secrets, access keys and long hexadecimal strings count by themselves.
 Account identifiers and random-looking strings are weak evidence: they are reported
 only where a complementary part (identifier with secret, secret with endpoint) stands
-within the same scope, which an interval join over positions decides.
+beside them within the same scope, which an interval join over positions decides. A
+part that overlaps the evidence, such as the URL around a long path, does not complete it.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def _positions(texts: DataFrame) -> DataFrame:
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
-    """Strong parts, and weak ones with a complementary part at most ``scope`` characters away.
+    """Strong parts, and weak ones beside a complementary part at most ``scope`` characters away.
 
     Positions are cut into cells of ``scope`` characters. A weak part looks into each
     cell that its scope touches, so the join is on text and cell, and only asks whether
@@ -116,9 +117,10 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     weak = (parts.filter(F.col("kind").isin(*WEAK))
             .withColumn("cell", F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))))
     other = parts.select(F.col("digest").alias("_digest"), F.floor(F.col("start") / scope).alias("_cell"),
-                         F.col("role").alias("_role"), F.col("start").alias("_start"))
+                         F.col("role").alias("_role"), F.col("start").alias("_start"), F.col("end").alias("_end"))
     partner = ((F.col("digest") == F.col("_digest")) & (F.col("cell") == F.col("_cell"))
                & F.col("_start").between(low, high) & (F.col("role") != F.col("_role"))
+               & ((F.col("_end") <= F.col("start")) | (F.col("_start") >= F.col("end")))
                & ((F.col("role") == "secret") | (F.col("_role") == "secret")))
     return strong.unionByName(weak.join(other, partner, "left_semi").drop("cell").distinct())
 

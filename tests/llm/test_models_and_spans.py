@@ -82,6 +82,15 @@ def test_weak_parts_count_only_together(table):
     assert found == {0: ["account", "random"], 1: [], 2: [], 3: [], 4: ["random"]}
 
 
+def test_a_part_does_not_complete_itself(table):
+    value = "Ab1" + "q" * 20  # made up, as are the links and names
+    link = "https://en.example.org/wiki/History_of_Rome_1900"
+    texts = [f"See {link} for more.", f"client_id={value}", f"login: bob, see {link}"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credential_spans(table(texts)).collect()}
+    assert found == {0: [], 1: [], 2: ["account", "random"]}
+    assert redact_credentials(table(texts[:1])).first().text == texts[0]
+
+
 def test_redaction_keeps_rows_and_columns(table):
     docs = table(['a token="abc123def" b', "clean", None, 'a token="abc123def" b', ""], ids=[1, 2, 3, 1, None])
     out = redact_credentials(docs)
