@@ -108,21 +108,30 @@ def _positions(texts: DataFrame) -> DataFrame:
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Strong parts, and weak ones beside a complementary part at most ``scope`` characters away.
 
-    Positions are cut into cells of ``scope`` characters. A weak part looks into each
-    cell that its scope touches, so the join is on text and cell, and only asks whether
-    there is a partner.
+    A part before the weak one is nearest at its end, a part after it at its start, so
+    these two positions are all that is compared, however long either part is. They are
+    cut into cells of ``scope`` characters. A weak part looks into each cell that its
+    scope touches on either side, so the join is on text, side and cell, and only asks
+    whether there is a partner.
     """
     strong = parts.filter(F.col("kind").isin(*STRONG))
-    low, high = F.col("start") - scope, F.col("end") + scope
+
+    def side(name, low, high):
+        return F.struct(F.lit(name).alias("side"), low.alias("low"), high.alias("high"))
+
+    start, end = F.col("start"), F.col("end")
     weak = (parts.filter(F.col("kind").isin(*WEAK))
-            .withColumn("cell", F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))))
-    other = parts.select(F.col("digest").alias("_digest"), F.floor(F.col("start") / scope).alias("_cell"),
-                         F.col("role").alias("_role"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    partner = ((F.col("digest") == F.col("_digest")) & (F.col("cell") == F.col("_cell"))
-               & F.col("_start").between(low, high) & (F.col("role") != F.col("_role"))
-               & ((F.col("_end") <= F.col("start")) | (F.col("_start") >= F.col("end")))
-               & ((F.col("role") == "secret") | (F.col("_role") == "secret")))
-    return strong.unionByName(weak.join(other, partner, "left_semi").drop("cell").distinct())
+            .withColumn("near", F.explode(F.array(side("before", start - scope, start), side("after", end, end + scope))))
+            .withColumn("cell", F.explode(F.sequence(F.floor(F.col("near.low") / scope),
+                                                     F.floor(F.col("near.high") / scope)))))
+    edges = F.array(F.struct(F.lit("before").alias("side"), end.alias("at")),
+                    F.struct(F.lit("after").alias("side"), start.alias("at")))
+    other = (parts.select(F.col("digest").alias("_digest"), F.col("role").alias("_role"), F.explode(edges).alias("_edge"))
+             .withColumn("_cell", F.floor(F.col("_edge.at") / scope)))
+    partner = ((F.col("digest") == F.col("_digest")) & (F.col("near.side") == F.col("_edge.side"))
+               & (F.col("cell") == F.col("_cell")) & F.col("_edge.at").between(F.col("near.low"), F.col("near.high"))
+               & (F.col("role") != F.col("_role")) & ((F.col("role") == "secret") | (F.col("_role") == "secret")))
+    return strong.unionByName(weak.join(other, partner, "left_semi").drop("near", "cell").distinct())
 
 
 def redact(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:

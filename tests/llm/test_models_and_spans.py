@@ -91,6 +91,17 @@ def test_a_part_does_not_complete_itself(table):
     assert redact_credentials(table(texts[:1])).first().text == texts[0]
 
 
+def test_distance_to_long_parts_counts_from_their_near_end(table):
+    value = "Ab1" + "q" * 20  # made up, as are the other parts
+    link = "https://a.example/" + "x" * 280
+    texts = [f'token="{"k" * 320}", client_id="bob"', f"{link} {value}", f"{value} {link}",
+             f"{link}{' ' * 200}{value}", f"{link}{' ' * 201}{value}",
+             f"{value}{' ' * 200}{link}", f"{value}{' ' * 201}{link}", f"login: bob {value * 30} {link}"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credential_spans(table(texts)).collect()}
+    assert found == {0: ["assign", "account"], 1: ["random"], 2: ["random"], 3: ["random"], 4: [], 5: ["random"],
+                     6: [], 7: ["account", "random"]}
+
+
 def test_redaction_keeps_rows_and_columns(table):
     docs = table(['a token="abc123def" b', "clean", None, 'a token="abc123def" b', ""], ids=[1, 2, 3, 1, None])
     out = redact_credentials(docs)
