@@ -23,11 +23,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated.
 
-    Documents without an id cannot be told apart and stay.
+    Rows that share an id are told apart by their text, then by their other columns, so
+    different texts under one id both stay. Documents without an id cannot be told
+    apart and stay.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.filter("doc_id = component").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"]))
+    key = F.struct("doc_id", F.coalesce(F.sha2("text", 256), F.lit("")).alias("text"), F.sha2(others, 256).alias("others"))
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), key))
+    groups = near_duplicates.near_duplicates(keyed, id_col="_key")
+    first = groups.filter("_key = component").select(F.col("_key").alias("_first")).distinct()
+    kept = keyed.join(first, F.col("_key") == F.col("_first"), "left_semi").dropDuplicates(["_key"]).drop("_key")
     return kept.unionByName(docs.filter("doc_id is null"))
 
 

@@ -78,3 +78,13 @@ def test_pipeline_keeps_clean_documents_once(spark, vocabulary, tmp_path):
     assert set(left["secret scan"]) == {0, 1, 2, 3, 4, 5, 13}
     assert "abcdef123456" not in left["secret scan"][13] and left["secret scan"][0] == clean[0]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(left["secret scan"])
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    random.seed(13)
+    one, two = (" ".join("".join(random.choices("abcdefghij", k=5)) for _ in range(120)) for _ in range(2))
+    rows = [(1, one, "b"), (1, two, "a"), (1, one, "b"), (1, one, "a"), (2, two, "a"), (3, one, "a"), (None, one, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 3 and (None, one, "a") in kept and (1, two, "a") in kept
+    assert {r[:2] for r in kept} == {(1, one), (1, two), (None, one)}
