@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, quality_rules, repeated_passages, tokens
+from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, pieces, quality_rules, repeated_passages, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -105,6 +105,16 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and a digest of the text decoded from them."""
+    model = vocabulary(PIECES)
+    docs = pieces.encode_pieces(_table(spark, root, "documents").select("doc_id", "text"), model)
+    ids = F.col("pieces.ids")
+    return docs.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(pieces.decode_pieces(docs, model, ids), 256).alias("decoded_sha256"))
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document of its near-duplicate group."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"))
