@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, pieces, quality_rules, repeated_passages, tokens
+from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, pieces, quality_rules, ranked_search, repeated_passages, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -89,6 +89,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_table(spark, root, "documents"), vocabulary())
 
 
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    return ranked_search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
     """Number and place of personal data in each document; the numbers count spans of strict form."""
     found = personal_data.personal_spans(_table(spark, root, "documents"))
