@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, pieces, quality_rules, ranked_search, repeated_passages, tokens
+from riskgrid.llm import credentials, decontamination, graded_quality, language, near_duplicates, packing, personal_data, phrases, pieces, quality_rules, ranked_search, repeated_passages, tokens
 
 MAX_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
@@ -27,6 +27,11 @@ def vocabulary(name: str = VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
 def contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many of each document's words stand in benchmark passages, and a digest of the items found."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
