@@ -1,11 +1,11 @@
 """Token ids and token counts of whole texts, huge ones in overlapping chunks.
 
 A huge text is encoded in chunks that overlap. Two neighbouring encodings are
-joined at a position that is a token boundary in both and is proven stable: no
-token of a byte-level vocabulary holds white space after another character, so
-where white space follows such a character, everything after it is encoded alike
-whatever stands before. If an overlap has no such position (one unbroken run of
-characters), it is widened until one is found or the text ends.
+joined at a position that is a token boundary in both and is proven stable: no token
+holds white space after another character, and none of a byte-level vocabulary holds
+punctuation or a digit after a letter. So where these meet, everything after is encoded
+alike whatever stands before. If an overlap has no such position that is also a token
+boundary, it is widened until one is found or the text ends.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ OVERLAP_BYTES = 256
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters whose classes are the same in every Unicode version; runs that a quadratic merge handles well.
 _UNUSUAL = re.compile("[^\t\n\r -~¡-ɏ‐-‧€]|\\S{1000}|\\s{1000}")
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BEFORE_SPACE = r"\S(?=[ \t\n\r\f\v])"
+# A letter of a common script before a character that is no letter in any Unicode version.
+_END_OF_LETTERS = "[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁก-ะぁ-ゖァ-ヺ一-鿯가-힣](?=[!-@[-`{-~、-〟！-＠])"
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -60,8 +62,10 @@ class Encoder:
         spec = json.loads(content)
         self.special = [t["content"] for t in spec.get("added_tokens") or []]
         self.fast, self.sizes = None, None
+        self.stable = re.compile(_BEFORE_SPACE)
         kind = spec.get("pre_tokenizer") or {}
         if kind.get("type") == "ByteLevel" and not kind.get("add_prefix_space") and not spec.get("normalizer"):
+            self.stable = re.compile(f"{_BEFORE_SPACE}|{_END_OF_LETTERS}")
             self._by_rank(spec["model"])
 
     def _by_rank(self, model: dict) -> None:
@@ -93,29 +97,28 @@ class Encoder:
         """Ids of a whole text, as the library gives them without added special tokens."""
         if len(data) <= chunk + overlap:
             return self._chunk(data)[0]
-        letters = np.frombuffer(data, np.uint8)
-        parts, begin = [], 0
-        while True:
-            end, wide = begin + chunk, overlap
-            stable = np.empty(0, np.int64)
-            while end + wide < len(data) and not len(stable):
-                space = _SPACE[letters[end - 1:end + wide - 1]]
-                stable = end + np.flatnonzero(~space[:-1] & space[1:] & (letters[end - 1:end + wide - 2] < 128))
-                wide *= 2
-            if not len(stable):
-                parts.append(self._chunk(data[begin:])[0])
-                return np.concatenate(parts)
-            stop = min(end + wide, len(data))
-            while stop < len(data) and letters[stop] & 0xC0 == 0x80:
-                stop += 1
-            ids, ends = self._chunk(data[begin:stop])
-            common = np.intersect1d(stable, begin + ends)
-            if not len(common):  # a special string holds the white space
-                parts.append(self._chunk(data[begin:])[0])
-                return np.concatenate(parts)
-            cut = int(common[0])
-            parts.append(ids[:np.searchsorted(begin + ends, cut, "right")])
-            begin = cut
+        parts, begin, wide = [], 0, overlap
+        while begin + chunk + wide < len(data):
+            end, stop = (self._character(data, i) for i in (begin + chunk, begin + chunk + wide))
+            text = data[end:stop].decode("utf-8", "replace")
+            stable = [end + len(text[:place.end()].encode()) for place in self.stable.finditer(text)
+                      if not any(text[place.start():place.end() + 1] in s for s in self.special)]
+            if stable:
+                ids, ends = self._chunk(data[begin:stop])
+                common = np.intersect1d(stable, begin + ends)
+                if len(common):
+                    parts.append(ids[:np.searchsorted(begin + ends, common[0], "right")])
+                    begin, wide = int(common[0]), overlap
+                    continue
+            wide *= 2
+        return np.concatenate([*parts, self._chunk(data[begin:])[0]])
+
+    @staticmethod
+    def _character(data: bytes, at: int) -> int:
+        """The first beginning of a character from a position on."""
+        while at < len(data) and data[at] & 0xC0 == 0x80:
+            at += 1
+        return at
 
 
 COUNTS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])

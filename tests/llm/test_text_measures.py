@@ -47,7 +47,7 @@ def test_quality_rules_of_no_rows(table):
 def test_chunked_encoding_equals_whole_encoding(vocabulary):
     encoder = tokens.Encoder(open(vocabulary(), "rb").read())
     random.seed(2)
-    parts = [" ", "  ", "\n", "a", "é", "'s", "12", "<|endoftext|>", "!", "the ", "日本", "🙂", "\t", "x" * 50]
+    parts = [" ", "  ", "\n", "a", "é", "'s", "12", "<|endoftext|>", "!", "the ", "日本", "、", "½", "1", "\x1c", "don't", "　", "🙂", "\t", "x" * 50]
     for _ in range(300):
         text = "".join(random.choices(parts, k=random.randint(0, 200)))
         want = encoder.exact.encode(text, add_special_tokens=False).ids
@@ -55,6 +55,16 @@ def test_chunked_encoding_equals_whole_encoding(vocabulary):
             assert encoder.encode(text.encode(), chunk, overlap).tolist() == want
 
 
+def test_huge_text_without_spaces_is_encoded_in_chunks(vocabulary, monkeypatch):
+    encoder = tokens.Encoder(open(vocabulary(), "rb").read())
+    text = "".join(random.Random(6).choices("世界人民大会的是，。", k=60_000))
+    want = encoder.exact.encode(text, add_special_tokens=False).ids
+    sizes, whole = [], encoder._chunk
+    monkeypatch.setattr(encoder, "_chunk", lambda data: sizes.append(len(data)) or whole(data))
+    assert encoder.encode(text.encode(), 20_000, 64).tolist() == want
+    assert max(sizes) < 20_200 and len(sizes) == 9
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_token_counts_of_odd_rows(table, vocabulary, name):
     docs = table(["Hello world", "", None, "Hello world", "z" * 300_000], ids=[1, 2, 3, 1, None])
