@@ -27,21 +27,23 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 1500
 ROUNDS = 3
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_MAX_PIECE = 8
-# A longer run of letters is scored in parts of this length, so that products stay within a double.
-_MAX_RUN = 40
+# Letters, and characters that numbers are written with, such as fractions.
+_RUN = re.compile(r"[^\W\d_]+")
+# Products of more probabilities than this may leave the range of a double; logarithms are used beyond.
+_SHORT = 40
 _FLOOR = 1e-7
-_BLOCK = 20_000
+# Letters of words that are scored at once.
+_BLOCK = 400_000
+_BASE = 0x9E3779B97F4A7C15
 
 
 def word_counts(text: bytes) -> Counter:
     """The runs of letters of a text, in lower case, with their numbers."""
-    words = Counter(_LETTERS.findall(text.decode("utf-8", "replace").lower()))
-    for word in [w for w in words if len(w) > _MAX_RUN]:
-        n = words.pop(word)
-        for i in range(0, len(word), _MAX_RUN):
-            words[word[i:i + _MAX_RUN]] += n
+    words = Counter(_RUN.findall(text.decode("utf-8", "replace").lower()))
+    for run in [w for w in words if not w.isalpha()]:
+        n = words.pop(run)
+        for word in "".join(c if c.isalpha() else " " for c in run).split():
+            words[word] += n
     return words
 
 
@@ -50,8 +52,7 @@ def letter_pieces(content: bytes) -> list[str]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(len(model))}
-    return sorted(p for p in pieces if len(p) <= _MAX_PIECE and _LETTERS.fullmatch(p))
+    return sorted({p for i in range(len(model)) if (p := model.id_to_piece(i).lstrip("▁").lower()).isalpha()})
 
 
 class PieceModel:
@@ -59,13 +60,15 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str], counts: np.ndarray | None = None):
         self.pieces, self.languages = pieces, languages
-        self.tables = []
-        for length in range(1, _MAX_PIECE + 1):
-            own = [(self._hash(self._codes([p]))[0], i) for i, p in enumerate(pieces) if len(p) == length]
-            own.sort()
-            self.tables.append((np.array([h for h, _ in own], np.uint64), np.array([i for _, i in own], np.int64)))
+        self.tables = {}
+        for length in sorted({1, *map(len, pieces)}):
+            own = [i for i, p in enumerate(pieces) if len(p) == length]
+            hashes = self._prefixes(self._codes([pieces[i] for i in own]))[:, -1] if own else np.empty(0, np.uint64)
+            order = np.argsort(hashes)
+            self.tables[length] = hashes[order], np.array(own, np.int64)[order]
         size = (len(pieces) + 1, len(languages))
-        counts = np.array([[4.0 ** len(p)] for p in [*pieces, ""]]) * np.ones(size) if counts is None else counts
+        # Before anything is learned, each letter of a piece makes it four times as likely; the exponent is kept small.
+        counts = np.array([[4.0 ** min(len(p), 8)] for p in [*pieces, ""]]) * np.ones(size) if counts is None else counts
         smooth = counts + 0.1
         self.chance = np.maximum(smooth / smooth.sum(0), _FLOOR)
 
@@ -74,32 +77,39 @@ class PieceModel:
         return np.array(words, dtype=f"<U{max(map(len, words))}").view(np.uint32).reshape(len(words), -1)
 
     @staticmethod
-    def _hash(codes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(codes), np.uint64)
+    def _prefixes(codes: np.ndarray) -> np.ndarray:
+        """Hashes of all beginnings of each word, from which those of its parts follow."""
+        out = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
         for i in range(codes.shape[1]):
-            out = (out + codes[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+            out[:, i + 1] = (out[:, i] + codes[:, i]) * np.uint64(_BASE)
         return out
 
+    def _find(self, length: int, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The piece between two places of a word, given the hashes of what ends there; or the unknown piece."""
+        hashes, numbers = self.tables[length]
+        if not len(hashes):
+            return np.full(len(after), len(self.pieces))
+        value = after - before * np.uint64(pow(_BASE, length, 2**64))
+        slot = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+        return np.where(hashes[slot] == value, numbers[slot], len(self.pieces))
+
     def _arcs(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(end, length, words, pieces): every piece that ends at a position of a word, by position."""
-        size = codes.shape[1]
-        for end in range(1, size + 1):
-            for length in range(1, min(end, _MAX_PIECE) + 1):
-                hashes, numbers = self.tables[length - 1]
-                alive = np.flatnonzero(codes[:, end - 1])
-                found = np.full(len(alive), len(self.pieces))
-                if len(hashes):
-                    value = self._hash(codes[alive, end - length:end])
-                    slot = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-                    found = np.where(hashes[slot] == value, numbers[slot], len(self.pieces))
-                known = found < len(self.pieces) if length > 1 else slice(None)
-                yield end, length, alive[known], found[known]
+        prefixes = self._prefixes(codes)
+        for end in range(1, codes.shape[1] + 1):
+            alive = np.flatnonzero(codes[:, end - 1])
+            for length in self.tables:
+                if length <= end:
+                    found = self._find(length, prefixes[alive, end - length], prefixes[alive, end])
+                    known = found < len(self.pieces) if length > 1 else slice(None)
+                    yield end, length, alive[known], found[known]
 
     def _blocks(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for i in range(0, len(order), _BLOCK):
-            part = order[i:i + _BLOCK]
-            yield part, self._codes([words[k] for k in part])
+        """Words of similar length, as numbers and letter codes; those that need logarithms are left out."""
+        order = sorted((i for i, w in enumerate(words) if len(w) <= _SHORT), key=lambda i: len(words[i]))
+        while order:
+            part, order = order[:_BLOCK // _SHORT], order[_BLOCK // _SHORT:]
+            yield np.array(part), self._codes([words[k] for k in part])
 
     def _forward(self, codes: np.ndarray, arcs) -> np.ndarray:
         total = np.zeros((codes.shape[1] + 1, len(codes), len(self.languages)))
@@ -108,12 +118,33 @@ class PieceModel:
             total[end, words] += total[end - length, words] * self.chance[pieces]
         return total
 
+    def _long_arcs(self, word: str) -> list[list[tuple[int, int]]]:
+        """For each end within one long word the (start, piece) of all pieces that end there."""
+        prefixes = self._prefixes(self._codes([word]))[0]
+        out = [[] for _ in range(len(word) + 1)]
+        for length in self.tables:
+            found = self._find(length, prefixes[:-length], prefixes[length:])
+            for start in np.flatnonzero((found < len(self.pieces)) | (length == 1)).tolist():
+                out[start + length].append((start, int(found[start])))
+        return out
+
+    def _long_forward(self, arcs: list[list[tuple[int, int]]]) -> np.ndarray:
+        """Log of the sum over all segmentations of each beginning of a long word."""
+        log, total = np.log(self.chance), np.zeros((len(arcs), len(self.languages)))
+        for end, own in enumerate(arcs[1:], 1):
+            starts, pieces = zip(*own)
+            total[end] = np.logaddexp.reduce(total[list(starts)] + log[list(pieces)], 0)
+        return total
+
     def log_likelihood(self, words: list[str]) -> np.ndarray:
         """For each word and language the log of the sum over all segmentations."""
         out = np.zeros((len(words), len(self.languages)))
         for part, codes in self._blocks(words):
             total = self._forward(codes, self._arcs(codes))
             out[part] = np.log(total[(codes > 0).sum(1), np.arange(len(codes))])
+        for i, word in enumerate(words):
+            if len(word) > _SHORT:
+                out[i] = self._long_forward(self._long_arcs(word))[-1]
         return out
 
     def expected_counts(self, words: list[str], weights: np.ndarray) -> np.ndarray:
@@ -129,6 +160,18 @@ class PieceModel:
                 flow = self.chance[pieces] * back[end, own]
                 np.add.at(out, pieces, total[end - length, own] * flow)
                 back[end - length, own] += flow
+        for i, word in enumerate(words):
+            if len(word) > _SHORT:
+                arcs = self._long_arcs(word)
+                total = self._long_forward(arcs)
+                # Posterior probability that a segmentation has a cut at each place.
+                cut = np.zeros_like(total)
+                cut[-1] = weights[i]
+                for end in range(len(word), 0, -1):
+                    starts, pieces = map(list, zip(*arcs[end]))
+                    flow = cut[end] * np.exp(total[starts] - total[end]) * self.chance[pieces]
+                    np.add.at(out, pieces, flow)
+                    cut[starts] += flow
         return out
 
 
