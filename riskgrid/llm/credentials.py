@@ -4,7 +4,7 @@ Assigned secrets, access keys and long hexadecimal strings count by themselves.
 Account identifiers and random-looking strings are weak evidence: they are reported
 only where a complementary part (identifier with secret, secret with endpoint) stands
 beside them within the same scope, which an interval join over positions decides. A
-part that overlaps the evidence, such as the URL around a long path, does not complete it.
+part that overlaps the evidence does not complete it, and the path of a link is no evidence.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ SCOPE = 200
 _ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _RANDOM = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
            r"[A-Za-z0-9+/_-]{20,}")
+_ENDPOINT = r"""(?i:\b[a-z][a-z0-9+.-]{1,9}://[^\s"'<>]+)"""
 # Kind, pattern and role of each part, in the order in which spans at one position are listed.
 PARTS = (
     ("assign", _ASSIGN, "secret"),
@@ -28,8 +29,9 @@ PARTS = (
     ("hex", r"[0-9a-f]{24,}", "secret"),
     ("account", r"""(?i)(?:access[_-]?key[_-]?id|client[_-]?id|user[_-]?name|login)["']?\x20*[:=]\x20*["']?"""
                 r"[A-Za-z0-9@_.+-]+", "identifier"),
-    ("random", _RANDOM, "secret"),
-    ("endpoint", r"""(?i)\b[a-z][a-z0-9+.-]{1,9}://[^\s"'<>]+""", "endpoint"),
+    # Links are matched along, so that their paths are not taken for random strings; they do not count here.
+    ("random", _ENDPOINT + "|" + _RANDOM, "secret"),
+    ("endpoint", _ENDPOINT, "endpoint"),
 )
 STRONG = ("assign", "access", "hex")
 WEAK = ("account", "random")
@@ -46,10 +48,11 @@ def _found(text: Column, kind: int, pattern: str) -> Column:
     """
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    long_enough = F.lit(True)
+    kind_name = PARTS[kind][0]
 
     def part(match, i):
-        counts = (F.length(F.regexp_extract(match, pattern, 2)) >= 6) if pattern == _ASSIGN else long_enough
+        counts = {"assign": F.length(F.regexp_extract(match, _ASSIGN, 2)) >= 6,
+                  "random": ~match.contains("://")}.get(kind_name, F.lit(True))
         return F.struct(F.lit(kind).alias("kind"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"),
                         F.length(match).alias("size"), counts.alias("counts"))
 
@@ -87,11 +90,13 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def redact_credentials(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) -> DataFrame:
     """``docs`` with every credential in the texts replaced by a marker; rows and other columns stay."""
-    _, listed = _text_spans(docs, [], text_col, scope)
-    listed = listed.select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
-    joined = docs.join(listed, F.sha2(F.col(text_col), 256) == F.col("_digest"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col("_spans")))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    rows, listed = _text_spans(docs, [F.struct(*docs.columns).alias("row")], text_col, scope)
+    text = F.col("row")[text_col]
+    masked = F.when(F.col("spans").isNull(), text).otherwise(redact(text, F.col("spans")))
+    # Only the few texts with any part meet their spans; the others stay where they are.
+    found = rows.filter("digest is not null").join(listed, "digest", "left").select(
+        *[(masked if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    return rows.filter("digest is null").select("row.*").unionByName(found)
 
 
 def _positions(texts: DataFrame) -> DataFrame:

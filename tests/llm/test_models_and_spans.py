@@ -1,8 +1,11 @@
 """Personal data, credentials, language and quality models on small invented rows."""
 
+import math
 import random
 import re
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from riskgrid.llm import credentials, graded_quality, language, personal_data
@@ -85,10 +88,12 @@ def test_weak_parts_count_only_together(table):
 def test_a_part_does_not_complete_itself(table):
     value = "Ab1" + "q" * 20  # made up, as are the links and names
     link = "https://en.example.org/wiki/History_of_Rome_1900"
-    texts = [f"See {link} for more.", f"client_id={value}", f"login: bob, see {link}"]
+    texts = [f"See {link} for more.", f"client_id={value}", f"login: bob, see {link}",
+             f"See https://en.example.org/wiki/Rome and {link} for more, or {link}?page=2.", f"{link} {value} {link}"]
     found = {r.doc_id: [s.kind for s in r.spans] for r in credential_spans(table(texts)).collect()}
-    assert found == {0: [], 1: [], 2: ["account", "random"]}
-    assert redact_credentials(table(texts[:1])).first().text == texts[0]
+    assert found == {0: [], 1: [], 2: [], 3: [], 4: ["random"]}
+    masked = {r.doc_id: r.text for r in redact_credentials(table(texts)).collect()}
+    assert masked == dict(enumerate([*texts[:4], f"{link} [SECRET] {link}"]))
 
 
 def test_distance_to_long_parts_counts_from_their_near_end(table):
@@ -130,7 +135,7 @@ def test_language_of_texts_that_were_not_learned_from(two_languages, vocabulary)
 def test_language_of_texts_without_letters(table, vocabulary):
     from pyspark.sql import functions as F
 
-    docs = table(["12 !", None, "", "x" * 5000])
+    docs = table(["12 !", None, "½ ²", "x" * 5000])
     model = language.PieceModel(["a", "x"], ["aa"])
     found = [r.f.language for r in docs.select(language.predict(F.col("text"), model).alias("f")).collect()]
     assert found == ["und", "und", "und", "aa"]
@@ -139,16 +144,27 @@ def test_language_of_texts_without_letters(table, vocabulary):
 
 
 def test_word_likelihood_sums_over_all_segmentations():
-    model = language.PieceModel(["a", "ab", "b", "ba"], ["aa"])
-    chance = dict(zip(model.pieces, model.chance[:, 0]))
-
-    def total(word):
-        return sum(chance.get(word[:n], 0) * total(word[n:]) for n in range(1, len(word) + 1)) if word else 1.0
-
-    words = ["a", "abba", "babab"]
-    got = model.log_likelihood(words)[:, 0]
-    import numpy as np
-    assert np.allclose(np.exp(got), [total(w) for w in words])
+    """Also for pieces and words of any length, against exact fractions."""
+    pieces = ["a", "ab", "b", "ba", "abbaabbaab", "babababababababababa"]
+    model = language.PieceModel(pieces, ["aa"])
+    chance = dict(zip(pieces, map(Fraction, model.chance[:, 0])))
+
+    def log_total(word):
+        total = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            total.append(sum(total[end - len(p)] * c for p, c in chance.items() if word[:end].endswith(p)))
+        return math.log(total[-1].numerator) - math.log(total[-1].denominator)
+
+    words = ["a", "abba", "babab", "abbaabbaab" * 3, "ba" * 300, "abbab" * 9]
+    assert np.allclose(model.log_likelihood(words)[:, 0], [log_total(w) for w in words])
+
+
+def test_long_words_add_to_expected_pieces_like_short_ones(monkeypatch):
+    model = language.PieceModel(["a", "ab", "b", "bab"], ["aa", "bb"])
+    words, weights = ["abbab", "ba", "babbax", "a"], np.array([[1, 2], [0, 3], [4, 1], [1, 1]])
+    short = model.expected_counts(words, weights)
+    monkeypatch.setattr(language, "_SHORT", 1)
+    assert np.allclose(model.expected_counts(words, weights), short)
 
 
 def test_grades_of_held_out_texts(spark):
