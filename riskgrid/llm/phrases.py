@@ -1,10 +1,10 @@
 """Phrases whose words stand together far more often than apart (collocations).
 
-Phrases are counted as stripes: each prefix has one counter of the words that follow it,
-with an entry for the end of a piece. Tasks add up the stripes of their own texts, and
-stripes of one prefix are merged element by element. The merged table then has all that
-is asked: an entry is the count of an extended phrase, the sum over a stripe that of its
-prefix, and the largest entries around a phrase tell whether a longer one subsumes it.
+Phrases are counted as stripes: each prefix has one counter of the words that follow it.
+The empty prefix is followed by every word. Tasks add up the stripes of their own texts,
+and stripes of one prefix are merged element by element. The merged table then has all
+that is asked: an entry is the count of an extended phrase, and of the prefix of the next
+stripes; the largest entries around a phrase tell whether a longer one subsumes it.
 
 A prefix that is followed by very many words has several stripes, dealt by the following
 word, so no stripe is a task's whole work. Stripes of two and three words are only built
@@ -34,12 +34,13 @@ PARTS = 64
 # Bits of the table of frequent pairs.
 PAIR_BITS = 2**26
 # Phrases that a task gathers before it adds them up and hands them on, and distinct words.
-HELD_PHRASES = 4_000_000
-HELD_WORDS = 1_000_000
+HELD_PHRASES = 2_000_000
+HELD_WORDS = 400_000
 
 _SEPARATORS = b".,;:!?\n\v\f\r"
 _FOLD = bytes(10 if c in _SEPARATORS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
+_NAMES = ["lang", "prefix", "part", "following"]
 STRIPE = "lang string, prefix string, part int, following map<string,long>"
 
 
@@ -63,7 +64,7 @@ class Stripes:
         self.held = {size: [] for size in self.sizes}
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
-        """A number for each word; the end of a piece has number 0."""
+        """A number for each word; 0 is none."""
         number = self.number
         for word in dict.fromkeys(words):
             if word not in number:
@@ -84,10 +85,12 @@ class Stripes:
         lang = self._numbers(langs)[np.searchsorted(begins, starts, "right") - 1]
         piece = np.cumsum(letters == 10)[starts]
         together = np.append(piece[1:] == piece[:-1], False)
-        following = np.where(together, np.append(words[1:], 0), 0)
         if self.pairs is None:
-            self.held[2].append(np.stack([lang, words, following], 1))
+            at = np.flatnonzero(together)
+            self.held[1].append(np.column_stack([lang, words]))
+            self.held[2].append(np.column_stack([lang[at], words[at], words[at + 1]]))
             return
+        following = np.append(words[1:], 0)
         hashes = np.array(self.hashes, np.uint64)
         bits = pair_bits(hashes[lang], hashes[words], hashes[following])
         good = together & (self.pairs[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1) > 0)
@@ -117,9 +120,15 @@ class Stripes:
             following = pa.MapArray.from_arrays(pa.array(np.append(stripe, len(entry)).astype(np.int32)),
                                                 names.take(pa.array(keys[-1])), pa.array(count, pa.int64()))
             lang, *prefix = [names.take(pa.array(key[stripe])) for key in keys[:-2]]
-            prefix = pc.binary_join_element_wise(*prefix, " ") if size > 2 else prefix[0]
-            yield pa.RecordBatch.from_arrays([lang, prefix, pa.array(keys[-2][stripe]), following],
-                                             ["lang", "prefix", "part", "following"])
+            prefix = pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(stripe), pa.string())
+            yield pa.RecordBatch.from_arrays([lang, prefix, pa.array(keys[-2][stripe]), following], _NAMES)
+            if size == 1:  # all words of each language, as the count of no words
+                total = np.bincount(phrases[:, 0])
+                own = np.flatnonzero(total)
+                none = pa.array([""] * len(own), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(own)), none, pa.array(np.zeros(len(own), np.int32)), pa.MapArray.from_arrays(
+                        pa.array(np.arange(len(own) + 1), pa.int32()), none, pa.array(total[own], pa.int64()))], _NAMES)
         self._clear()
 
     @staticmethod
@@ -130,7 +139,7 @@ class Stripes:
 
 
 def _merged(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """The stripes of all texts, merged: ``total`` of each, and the words that follow at least ``least`` times."""
+    """How often each ``word`` follows each ``prefix``, where that is at least ``least`` times: ``n``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes = Stripes(sizes, pairs)
@@ -145,12 +154,9 @@ def _merged(docs: DataFrame, sizes: tuple[int, ...], least: int, pairs: np.ndarr
 
     key = ["lang", "prefix", "part"]
     path = scratch_path(docs.sparkSession, "phrase-stripes")
-    frequent = F.when(F.col("n") >= least, F.struct("word", "n"))
-    # Stripes meet by key once; neither sum needs another shuffle.
-    merged = (docs.mapInArrow(gather, STRIPE).repartition(*key).select(*key, F.explode("following").alias("word", "n"))
-              .groupBy(*key, "word").agg(F.sum("n").alias("n"))
-              .groupBy(*key).agg(F.sum("n").alias("total"), F.collect_list(frequent).alias("following")))
-    (merged if pairs is None else merged.filter(F.size("following") > 0)).write.parquet(path)
+    # Stripes meet by key, so that their elements add up without another shuffle.
+    (docs.mapInArrow(gather, STRIPE).repartition(*key).select(*key, F.explode("following").alias("word", "n"))
+     .groupBy(*key, "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).drop("part").write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
@@ -163,7 +169,7 @@ def _frequent_pairs(stripes: DataFrame) -> np.ndarray:
             bits = pair_bits(*hashes)
             yield pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array(np.left_shift(1, bits & 63))], ["at", "bit"])
 
-    pairs = stripes.select("lang", "prefix", F.explode("following.word").alias("word")).filter("word != ''")
+    pairs = stripes.filter("prefix != ''").select("lang", "prefix", "word")
     found = (pairs.mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits"))
              .toArrow())
     table = np.zeros(PAIR_BITS // 64, np.uint64)
@@ -171,24 +177,18 @@ def _frequent_pairs(stripes: DataFrame) -> np.ndarray:
     return table
 
 
-def phrase_counts(docs: DataFrame, least: int, text_col: str = "text",
-                  lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """Phrases that occur at least ``least`` times in their language, and all words of each language.
+def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Phrases that occur at least ``least`` times in their language.
 
-    The first table has ``lang``, ``phrase`` (one to four words, joined by spaces), ``size``
-    and ``count``; the second ``lang`` and ``n``.
+    Columns: ``lang``, ``phrase`` (one to four words, joined by spaces), ``size`` and
+    ``count``. The phrase of size 0 counts all words of the language.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col))
-    pairs = _merged(texts, (2,), least)
-    longer = _merged(texts, tuple(range(3, MAX_WORDS + 1)), least, _frequent_pairs(pairs))
-    single = pairs.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("count"))
-    extended = (pairs.unionByName(longer).select("lang", "prefix", F.explode("following").alias("_next"))
-                .filter("_next.word != ''")
-                .select("lang", F.concat_ws(" ", "prefix", "_next.word").alias("phrase"), F.col("_next.n").alias("count")))
-    path = scratch_path(docs.sparkSession, "phrase-counts")
-    (single.filter(F.col("count") >= least).unionByName(extended)
-     .withColumn("size", F.size(F.split("phrase", " "))).write.parquet(path))
-    return docs.sparkSession.read.parquet(path), pairs.groupBy("lang").agg(F.sum("total").alias("n"))
+    short = _merged(texts, (1, 2), least)
+    longer = _merged(texts, tuple(range(3, MAX_WORDS + 1)), least, _frequent_pairs(short))
+    phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+    return (short.unionByName(longer).select("lang", phrase.alias("phrase"), F.col("n").alias("count"))
+            .withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, subsumed: int = 80, text_col: str = "text",
@@ -202,7 +202,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, subsumed: in
     left out. Rows without a language count as ``und``; null and empty texts have no phrases.
     Words are split at spaces and tabs, phrases also end at punctuation and line breaks.
     """
-    counts, words = phrase_counts(docs, least, text_col, lang_col)
+    counts = phrase_counts(docs, least, text_col, lang_col)
+    words = counts.filter("size = 0").select("lang", F.col("count").alias("n"))
     several = counts.filter("size > 1").withColumnRenamed("count", "a")
 
     # A phrase two words longer is never more frequent than the one between, so one word more is enough.
