@@ -109,15 +109,19 @@ def latest_typed_versions(typed_feed: DataFrame, fields=TYPED_FIELDS) -> DataFra
             .select("record_id", "_v.*"))
 
 
-def typed_candidates(typed_feed: DataFrame, city_code: str = "CA", dedupe: bool = True) -> DataFrame:
-    """Typed-feed rows parsed into candidate incident fields (before classification)."""
+def typed_candidates(typed_feed: DataFrame, city_code: str = "CA", dedupe: bool = True,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed-feed rows parsed into candidate incident fields (before classification).
+
+    ``keep`` names raw columns that are passed on as they are.
+    """
     rows = latest_typed_versions(typed_feed) if dedupe else typed_feed
     ts = parse_typed_datetime(F.col("date_text"))
     return rows.select(
         F.col("record_id").alias("incident_id"), F.lit(city_code).alias("city_code"),
         F.col("primary_type").alias("offence_raw"), F.col("location_description").alias("premise_raw"),
         F.col("longitude").alias("x"), F.col("latitude").alias("y"), ts.alias("datetime"),
-        "updated_on",
+        "updated_on", *keep,
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,15 @@ class ObjectStore:
             raise FileNotFoundError(f"no saved frame named {name!r}")
         return self.spark.read.parquet(path)
 
+    def append_frame(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Add rows to the growing table ``name``; rows stored before are neither moved nor read."""
+        self.save_frame(f"{name}/{_new_version()}", df, partition_by)
+
+    def load_appended(self, name: str) -> DataFrame | None:
+        """All rows that were added to ``name``; None if there are none yet."""
+        parts = [self.load_frame(f"{name}/{part}") for part in self.members(name)]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def save_model(self, name: str, model: PipelineModel) -> str:
         path = f"{self.root}/{name}/{_new_version()}"
         model.write().save(path)
