@@ -69,6 +69,25 @@ def cell_index(grain: Grain, start_year: int) -> Column:
     return idx.cast("int")
 
 
+def sparse_cells(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,
+                 n_years: int, grain: Grain, measure: str = "severity") -> DataFrame:
+    """(tract_geoid, _i, _v): the cells of populated tracts that hold incidents, by chronological position."""
+    scoped = with_population(in_scope(incidents, city_code, start_year, start_year + n_years - 1), areas, city_code)
+    amount = F.col("severity") if measure == "severity" else F.lit(1)
+    if grain.classes:
+        scoped = scoped.filter(_class_index().isNotNull())
+    return (scoped.withColumn("_i", cell_index(grain, start_year))
+            .groupBy("tract_geoid", "_i")
+            .agg((F.sum(amount) / F.first("population")).alias("_v")))
+
+
+def _populated(areas: DataFrame, city_code: str | None) -> DataFrame:
+    tracts = populated_areas(areas)
+    if city_code is not None:
+        tracts = tracts.filter(F.col("city_code") == city_code)
+    return broadcast_if_small(tracts.select("tract_geoid", "city_code"))
+
+
 def dense_vectors(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,
                   n_years: int, grain: Grain, measure: str = "severity") -> DataFrame:
     """(tract_geoid, city_code, values) for every populated tract of the city: its zero-filled
@@ -76,21 +95,9 @@ def dense_vectors(incidents: DataFrame, areas: DataFrame, city_code: str | None,
 
     ``measure`` is 'severity' (sum of severity / population) or 'count'.
     """
-    end_year = start_year + n_years - 1
+    cells = sparse_cells(incidents, areas, city_code, start_year, n_years, grain, measure)
+    joined = sorted_entries(cells, "tract_geoid", "_i", "_v").join(_populated(areas, city_code), "tract_geoid", "right")
     width = n_years * 12 * grain.cells_per_month
-    scoped = with_population(in_scope(incidents, city_code, start_year, end_year), areas, city_code)
-    amount = F.col("severity") if measure == "severity" else F.lit(1)
-    if grain.classes:
-        scoped = scoped.filter(_class_index().isNotNull())
-    cells = (scoped.withColumn("_i", cell_index(grain, start_year))
-             .groupBy("tract_geoid", "_i")
-             .agg((F.sum(amount) / F.first("population")).alias("_v")))
-    per_tract = sorted_entries(cells, "tract_geoid", "_i", "_v")
-    tracts = populated_areas(areas)
-    if city_code is not None:
-        tracts = tracts.filter(F.col("city_code") == city_code)
-    joined = per_tract.join(broadcast_if_small(tracts.select("tract_geoid", "city_code")),
-                            "tract_geoid", "right")
     return joined.select("tract_geoid", "city_code", densify(F.col("_e"), width).alias("values"))
 
 
@@ -129,25 +136,33 @@ def dense_cube(incidents: DataFrame, areas: DataFrame, city_code: str | None, st
     return explode_cells(vectors, g, start_year)
 
 
-def sparsity(cube: DataFrame, grain: str) -> DataFrame:
+def nonzero_cells(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int,
+                  end_year: int, grain: str = "dow") -> DataFrame:
+    """Per populated tract: cells of its dense cube with a risk other than 0, all its cells, and whether it has none.
+
+    The calendar gives the number of all cells, so the zeros are never built.
+    """
+    g, years = grain_of(grain), end_year - start_year + 1
+    found = (sparse_cells(incidents, areas, city_code, start_year, years, g).filter(F.col("_v") != 0)
+             .groupBy("tract_geoid").agg(F.count(F.lit(1)).alias("nonzero")))
+    return (found.join(_populated(areas, city_code), "tract_geoid", "right")
+            .select("tract_geoid", F.coalesce("nonzero", F.lit(0)).alias("nonzero"),
+                    F.lit(years * 12 * g.cells_per_month).cast("long").alias("cells"))
+            .withColumn("empty", F.col("nonzero") == 0))
+
+
+def sparsity(incidents: DataFrame, areas: DataFrame, city_code: str | None, start_year: int, end_year: int,
+             grain: str) -> DataFrame:
     """Cells, positive cells, their share, zero cells and tracts with no positive cell."""
-    per_tract = cube.groupBy("tract_geoid").agg(
-        F.count(F.lit(1)).alias("cells"), F.count_if(F.col("risk") > 0).alias("positive"))
+    per_tract = nonzero_cells(incidents, areas, city_code, start_year, end_year, grain)
     return per_tract.agg(
-        F.sum("cells").cast("long").alias("cells"), F.sum("positive").cast("long").alias("positive"),
-        F.count_if(F.col("positive") == 0).alias("tracts_without_any"),
+        F.sum("cells").cast("long").alias("cells"), F.sum("nonzero").cast("long").alias("positive"),
+        F.count_if("empty").alias("tracts_without_any"),
     ).select(F.lit(grain).alias("grain"), "cells", "positive",
              F.try_divide(F.col("positive").cast("double"), F.col("cells").cast("double")).alias("share"),
              (F.col("cells") - F.col("positive")).alias("zeros"), "tracts_without_any")
 
 
-def nonzero_cells(cube: DataFrame) -> DataFrame:
-    """Per tract: cells with risk not 0, its cell count, and whether it has none."""
-    return cube.groupBy("tract_geoid").agg(
-        F.count_if(F.col("risk") != 0).alias("nonzero"), F.count(F.lit(1)).alias("cells")
-    ).withColumn("empty", F.col("nonzero") == 0)
-
-
 def history_target(incidents: DataFrame, areas: DataFrame, city_code: str | None, grain: str,
                    first_year: int, last_year: int | None = None) -> DataFrame:
     """Per populated tract: two years of cells as ``history``, the third as ``target``.

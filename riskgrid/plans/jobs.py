@@ -203,7 +203,7 @@ def sparsity(spark: SparkSession, root: str, city_code: str | None = None,
     d = _data(spark, root)
     out = None
     for g in grains:
-        part = cube.sparsity(cube.dense_cube(d.incidents, d.areas, city_code, start_year, end_year, g), g)
+        part = cube.sparsity(d.incidents, d.areas, city_code, start_year, end_year, g)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -212,7 +212,7 @@ def nonzero_cells(spark: SparkSession, root: str, city_code: str | None = None,
                   start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR, grain: str = "dow") -> DataFrame:
     """Non-zero cells per tract series and whether a tract has none."""
     d = _data(spark, root)
-    return cube.nonzero_cells(cube.dense_cube(d.incidents, d.areas, city_code, start_year, end_year, grain))
+    return cube.nonzero_cells(d.incidents, d.areas, city_code, start_year, end_year, grain)
 
 
 def history_target(spark: SparkSession, root: str, city_code: str | None = None, grain: str = "dow",

@@ -229,8 +229,7 @@ def forest_forecast_publish(spark: SparkSession, root: str, save: bool = True) -
 def _class_inputs(d: RiskData):
     mw, tw, lw, rows_w = _fit_grain(d, "dow_class")
     mh, th, lh, _ = _fit_grain(d, "hour_class")
-    ww = blend.class_weights(metrics.agreement(forecast.predict(mw, tw)))
-    wh = blend.class_weights(metrics.agreement(forecast.predict(mh, th)))
+    ww, wh = metrics.agreement(forecast.predict(mw, tw)), metrics.agreement(forecast.predict(mh, th))
     return mw, mh, lw, lh, ww, wh, rows_w
 
 
@@ -256,17 +255,16 @@ def class_forecast_publish(spark: SparkSession, root: str, save: bool = True) ->
         store = ObjectStore.of(spark, root)
         store.save_model("forest_dow_class", mw)
         store.save_model("forest_hour_class", mh)
-        store.save_frame("weights", _weight_rows(spark, ww, wh))
+        store.save_frame("weights", _weight_rows(ww, wh))
         store.save_frame("class_forecast", out)
         out = store.load_frame("class_forecast")
         publish_forecasts(spark, root, out)
     return out
 
 
-def _weight_rows(spark: SparkSession, dow: list[float], hour: list[float]) -> DataFrame:
-    return spark.createDataFrame([("dow_class", i, float(w)) for i, w in enumerate(dow)]
-                                 + [("hour_class", i, float(w)) for i, w in enumerate(hour)],
-                                 "grain string, cell int, weight double")
+def _weight_rows(dow: DataFrame, hour: DataFrame) -> DataFrame:
+    """Both grains' blend weights, one row per tract and cell."""
+    return dow.withColumn("grain", F.lit("dow_class")).unionByName(hour.withColumn("grain", F.lit("hour_class")))
 
 
 def forecast_next_year(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +361,7 @@ def save_and_load(spark: SparkSession, root: str, run_name: str = "default") ->
     _, train_rows, test_rows = _windows(spark, root, "dow")
     train, test = forecast.frames(train_rows, test_rows, "dow")
     model = forecast.fit("forest", "dow", train)
-    weights = _weight_rows(spark, *_class_inputs(d)[4:6])
+    weights = _weight_rows(*_class_inputs(d)[4:6]).persist()
     out = []
     for name, frame in (("history_target", train_rows), ("weights", weights)):
         store.save_frame(f"{run_name}/{name}", frame)
@@ -376,6 +374,7 @@ def save_and_load(spark: SparkSession, root: str, run_name: str = "default") ->
         "tract_geoid", "cell", F.col("prediction").alias("p2"))
     differ = before.join(after, ["tract_geoid", "cell"], "full").filter(~F.col("p1").eqNullSafe(F.col("p2")))
     out.append(("forest_dow", before.count(), after.count(), differ.limit(1).count() == 0))
+    weights.unpersist()
     return spark.createDataFrame(out, "name string, rows_written bigint, rows_read bigint, identical boolean")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskgrid.functions.timeparse import with_calendar_parts
 from riskgrid.operators import cube, risk
+from riskgrid.plans.context import RiskData
 
 AREA_SCHEMA = "tract_geoid long, city_code string, population int"
 INC_SCHEMA = "incident_id long, city_code string, tract_geoid long, severity int, ppo string, violence string, datetime timestamp_ntz"
@@ -76,3 +77,16 @@ def test_suppress_outliers_examples(spark):
         df = spark.createDataFrame([(0.0,)] * zeros + [(1.0,)], "risk double")
         row = cube.suppress_outliers(df).filter("zeroed or risk > 0").collect()
         assert (len(row) == 1 and row[0]["risk"] == 1.0) if kept else (row[0]["risk"] == 0.0 and row[0]["zeroed"])
+
+
+@pytest.mark.parametrize("grain", ["dow", "day", "hour_class"])
+def test_zero_cells_are_counted_as_in_the_dense_cube(spark, small_dir, grain):
+    d = RiskData.of(spark, small_dir)
+    scope = (d.incidents, d.areas, "CB", 2015, 2017)
+    dense = cube.dense_cube(*scope, grain).groupBy("tract_geoid").agg(
+        F.count_if(F.col("risk") != 0).alias("nonzero"), F.count("*").alias("cells"))
+    found = cube.nonzero_cells(*scope, grain)
+    assert found.filter("empty != (nonzero = 0)").count() == 0
+    assert sorted(found.drop("empty").collect()) == sorted(dense.collect())
+    total = cube.sparsity(*scope, grain).first()
+    assert (total.cells, total.positive) == tuple(dense.agg(F.sum("cells"), F.sum("nonzero")).first())

@@ -41,14 +41,19 @@ def test_fixed_blend_example(spark):
     assert rows[0]["value"] == pytest.approx(0.055) and rows[1]["value"] == 0.0
 
 
-def test_accuracy_blend_example(spark):
-    p1 = spark.createDataFrame([(1, 0, 0.002)], "tract_geoid long, cell int, prediction double")
-    p2 = spark.createDataFrame([(1, 0, 0.004)], "tract_geoid long, cell int, prediction double")
-    vec = blend.accuracy_blend_vectors(p1, p2, [1.0], [0.5])
+def test_accuracy_blend_weighs_each_tract_by_its_own_agreement(spark):
+    def cells(column, *values):
+        return spark.createDataFrame([(tract, 0, value) for tract, value in enumerate(values, 1)],
+                                     f"tract_geoid long, cell int, {column} double")
+
+    p1, p2 = cells("prediction", 0.002, 0.002, 0.002), cells("prediction", 0.004, 0.004, 0.004)
+    w1, w2 = cells("agreement", 1.0, 0.0, None), cells("agreement", 0.5, 1.0, 0.0)
+    vec = blend.accuracy_blend_vectors(p1, p2, w1, w2)
     first = blend.blend_cells(vec, classes=True).filter("month_offset = 0 and dow = 0 and hour = 0").collect()
-    by_class = {(r["ppo"], r["violence"]): r["value"] for r in first}
-    assert by_class[("PERSONAL", "NON_VIOLENT")] == pytest.approx(0.002666667, rel=1e-5)
-    assert by_class[("PERSONAL", "VIOLENT")] == 0.0  # weights 0 and 0
+    value = {(r["tract_geoid"], r["ppo"], r["violence"]): r["value"] for r in first}
+    assert value[1, "PERSONAL", "NON_VIOLENT"] == pytest.approx(0.002666667, rel=1e-5)
+    assert value[2, "PERSONAL", "NON_VIOLENT"] == pytest.approx(0.004)
+    assert value[3, "PERSONAL", "NON_VIOLENT"] == value[1, "PERSONAL", "VIOLENT"] == 0.0  # weights 0 and 0
 
 
 def test_metric_examples(spark):
