@@ -15,7 +15,9 @@ any of them, and not inside or on any of the polygon's holes. Edges are built
 once per area, and each cell keeps only the edges that can matter to a point
 in it: those overlapping the cell's row band and not wholly to its left (the
 ray runs to the right). The test per point therefore reads a few edges
-instead of every vertex of every candidate.
+instead of every vertex of every candidate. A cell that no edge of an area touches
+lies inside or outside it whole: inside, its points need no test, and outside the
+area is no candidate there. Cells are a fraction of an area, so most are of that kind.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ MAX_BROADCAST_CELLS = 1_000_000
 MAX_BROADCAST_EDGES = 4_000_000
 # Upper bound on grid cells per area; larger areas get a coarser grid.
 MAX_CELLS_PER_AREA = 4096
+# Grid cells along the side of a median area.
+CELLS_PER_SIDE = 8
 
 
 def _edges(ring: Column) -> Column:
@@ -108,7 +112,7 @@ def with_bounding_box(areas: DataFrame, shape: str = "shape") -> DataFrame:
 
 
 def choose_cell_size(areas: DataFrame) -> float | None:
-    """Grid cell side near the median area extent (one small aggregate)."""
+    """Grid cell side as a fraction of the median area extent (one small aggregate)."""
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
     row = areas.agg(F.percentile_approx(extent, 0.5).alias("m"),
                     F.max(extent).alias("mx")).first()
@@ -117,6 +121,7 @@ def choose_cell_size(areas: DataFrame) -> float | None:
     size = float(row["m"]) if row["m"] > 0 else float(row["mx"] or 1.0)
     if size <= 0:
         size = 1.0
+    size /= CELLS_PER_SIDE
     # Keep the largest area within MAX_CELLS_PER_AREA cells.
     if row["mx"] and (row["mx"] / size + 1) ** 2 > MAX_CELLS_PER_AREA:
         size = float(row["mx"]) / (MAX_CELLS_PER_AREA ** 0.5 - 1)
@@ -125,7 +130,8 @@ def choose_cell_size(areas: DataFrame) -> float | None:
 
 def area_cells(areas: DataFrame, group: str, area_id: str, cell_size: float) -> DataFrame:
     """One row per (group, cell) with the candidate areas of that cell, sorted by id;
-    each candidate carries its box and only the edges near that cell."""
+    each candidate carries its box and only the edges near that cell, or no edges and
+    ``whole`` where it covers the cell."""
     cx0, cx1 = F.floor(F.col("min_x") / cell_size), F.floor(F.col("max_x") / cell_size)
     cy0, cy1 = F.floor(F.col("min_y") / cell_size), F.floor(F.col("max_y") / cell_size)
     exploded = (
@@ -135,11 +141,17 @@ def area_cells(areas: DataFrame, group: str, area_id: str, cell_size: float) ->
         .select("*", F.explode("_cys").alias("_cy")).drop("_cys")
     )
     size, margin = F.lit(float(cell_size)), F.lit(float(cell_size) * 1e-6)
-    near = edges_near_cell(F.col("_edges"), F.col("_cx") * size, F.col("_cy") * size,
-                           (F.col("_cy") + 1) * size, margin)
-    return exploded.groupBy("_grp", "_cx", "_cy").agg(
+    x0, y0 = F.col("_cx") * size, F.col("_cy") * size
+    near = edges_near_cell(F.col("_edges"), x0, y0, y0 + size, margin)
+    touched = F.exists(F.flatten(F.flatten("_near")), lambda e: F.least(e["x1"], e["x2"]) <= x0 + size + margin)
+    tested = (exploded.withColumn("_near", near).withColumn("_touched", touched)
+              .withColumn("_whole", ~F.col("_touched") & contains_by_edges(F.col("_near"), x0 + size / 2, y0 + size / 2))
+              .filter("_touched or _whole"))
+    edges = F.when(F.col("_whole"), F.slice("_near", 1, 0)).otherwise(F.col("_near"))
+    return tested.groupBy("_grp", "_cx", "_cy").agg(
         F.array_sort(F.collect_list(F.struct(
-            F.col("_aid").alias("id"), "min_x", "max_x", "min_y", "max_y", near.alias("edges")))).alias("_cands"))
+            F.col("_aid").alias("id"), "min_x", "max_x", "min_y", "max_y", F.col("_whole").alias("whole"),
+            edges.alias("edges")))).alias("_cands"))
 
 
 class AreaIndex:
@@ -186,7 +198,7 @@ class AreaIndex:
         keyed = points.withColumns({
             "_grp": F.col(group), "_cx": F.floor(px / size), "_cy": F.floor(py / size)})
         joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "left" if keep_unplaced else "inner")
-        hit = F.filter(F.col("_cands"), lambda c: (
+        hit = F.filter(F.col("_cands"), lambda c: c["whole"] | (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
             & contains_by_edges(c["edges"], px, py)))
         first = F.slice(F.transform(hit, lambda c: c["id"]), 1, 1)
@@ -211,7 +223,7 @@ class AreaIndex:
         keyed = points.withColumns({
             "_grp": F.col(group), "_cx": F.floor(px / size), "_cy": F.floor(py / size)})
         joined = keyed.join(self.cells, ["_grp", "_cx", "_cy"], "inner")
-        hit = F.filter(F.col("_cands"), lambda c: (
+        hit = F.filter(F.col("_cands"), lambda c: c["whole"] | (
             px.between(c["min_x"], c["max_x"]) & py.between(c["min_y"], c["max_y"])
             & contains_by_edges(c["edges"], px, py)))
         kept = [c for c in points.columns if c != out]

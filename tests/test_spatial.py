@@ -106,3 +106,16 @@ def test_index_past_the_broadcast_bound_joins_by_shuffle(spark):
     assert hinted(small) and not hinted(large)
     for index in (small, large):
         assert {r["id"]: r["tract_geoid"] for r in index.locate(pts).collect()} == {1: 1, 2: 2, 3: None}
+
+
+def test_cells_inside_an_area_carry_no_edges(spark):
+    """A square with a hole: the grid tells inner, outer and border cells apart."""
+    square, hole = ([[a, a], [b, a], [b, b], [a, b], [a, a]] for a, b in ((0.0, 10.0), (4.0, 6.0)))
+    areas = spark.createDataFrame([(1, "A", [[square, hole]])],
+                                  "tract_geoid long, city_code string, shape array<array<array<array<double>>>>")
+    index = AreaIndex(areas, cell_size=1.0)
+    cells = {(r["_cx"], r["_cy"]): r["_cands"][0] for r in index.cells.collect()}
+    assert cells[2, 2].whole and not cells[2, 2].edges
+    assert not cells[0, 5].whole and cells[0, 5].edges
+    assert all(not cells[c].whole for c in [(3, 4), (4, 4), (6, 5)])
+    assert sum(c.whole for c in cells.values()) == 8 * 8 - 4 * 4
