@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm.batches import number_words, text_struct
+from riskgrid.llm.batches import text_slices
 from riskgrid.llm.tokens import read_file
 
 MARK = "▁"
 _INNER_SPACE = re.compile("[^▁]▁")
 _WORD = re.compile(b" *[^ ]+| +")
+# Distinct words whose pieces a task keeps for the texts that follow.
+KEPT_WORDS = 250_000
+# Text that is encoded at once; its words and pieces take many times its size.
+SLICE_BYTES = 1_000_000
 
 
 class CharacterMap:
@@ -118,6 +123,11 @@ class PieceEncoder:
         rules.precompiled_charsmap = b""
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
         self.segmenter = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.count = self.ids = self.lengths = np.empty(0, np.int64)
 
     @staticmethod
     def _size(piece: str) -> int:
@@ -162,53 +172,70 @@ class PieceEncoder:
                 sizes[own] = np.where(ids[own] == self.unknown, [self._size(p) for p in surface], sizes[own])
         return count, ids, sizes
 
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word; new words are segmented first."""
+        if len(self.number) > KEPT_WORDS:
+            self._forget()
+        new = [w for w in dict.fromkeys(words) if w not in self.number]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        count, ids, lengths = self._segment(new)
+        self.count = np.append(self.count, count)
+        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
     def encode(self, texts: list[bytes]) -> dict[str, pa.Array]:
         """Ids of all texts with the byte at which each piece begins and ends in its text."""
         normal = [self.normalise(text) for text in texts]
         words = [_WORD.findall(new) if self.by_word else [new] * bool(new) for new, _ in normal]
-        distinct, numbers, owner = number_words(words)
-        count, ids, sizes = self._segment(distinct)
+        numbers = self._numbers(list(chain.from_iterable(words)))
+        owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
 
         # The pieces of all words in reading order: piece k of a word follows piece k - 1.
-        times = count[numbers]
-        first = (np.cumsum(count) - count)[numbers]
+        times = self.count[numbers]
+        first = (np.cumsum(self.count) - self.count)[numbers]
         piece = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
         per_text = np.bincount(owner, times, len(texts)).astype(np.int64)
         offsets = np.append(0, np.cumsum(per_text))
         # Places in the joined source arrays; each text has one place more than bytes, its end.
-        stop = np.cumsum(sizes[piece]) + np.repeat(np.arange(len(texts)), per_text)
+        length = self.lengths[piece]
+        stop = np.cumsum(length) + np.repeat(np.arange(len(texts)), per_text)
         source = np.concatenate([s for _, s in normal] or [np.empty(0, np.int32)])
         lists = pa.array(offsets.astype(np.int32))
-        values = ids[piece], source[stop - sizes[piece]], source[stop]
+        values = self.ids[piece], source[stop - length], source[stop]
         return {name: pa.ListArray.from_arrays(lists, pa.array(v.astype(np.int32)))
-                for name, v in zip(("ids", "starts", "ends"), values)}
+                for name, v in zip(PIECES, values)}
 
 
-PIECES = "ids array<int>, starts array<int>, ends array<int>"
+PIECES = ("ids", "starts", "ends")
 
 
-def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", out: str = "pieces") -> DataFrame:
-    """``docs`` with a struct column ``out``: ``ids``, and the bytes ``starts`` to ``ends`` each stands for.
+def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: id, ``ids``, and the bytes ``starts`` to ``ends`` that each id stands for.
 
     ``model`` is the path of a SentencePiece model. Ids are those of the ``sentencepiece``
     library without begin, end or sampling. Ends are exclusive. Where one character becomes
-    several pieces, they share its start, and the last one ends after it. A null or empty
-    text has no pieces. A column that is named like ``out`` is replaced.
+    several pieces, each lies within it. A null or empty text has no pieces.
     """
     content = read_file(docs.sparkSession, model)
-    loaded = []
 
-    def measure(texts: list[bytes]) -> dict[str, pa.Array]:
-        if not loaded:
-            loaded.append(PieceEncoder(content))
-        return loaded[0].encode(texts)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(content)
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch.column(1), SLICE_BYTES):
+                found = encoder.encode(texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *found.values()],
+                                                 [id_col, *PIECES])
+                at += len(texts)
 
-    return docs.withColumn(out, text_struct(measure, PIECES)(F.col(text_col)))
+    kind = docs.schema[id_col].dataType.simpleString()
+    lists = ", ".join(f"{name} array<int>" for name in PIECES)
+    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, {lists}")
 
 
-def decode_pieces(docs: DataFrame, model: str, ids: Column) -> Column:
+def decoded(spark: SparkSession, model: str, ids: Column) -> Column:
     """The text that the model gives for each list of ids; null for null."""
-    content = read_file(docs.sparkSession, model)
+    content = read_file(spark, model)
     loaded = []
 
     @F.arrow_udf("string")
@@ -217,6 +244,7 @@ def decode_pieces(docs: DataFrame, model: str, ids: Column) -> Column:
             import sentencepiece
 
             loaded.append(sentencepiece.SentencePieceProcessor(model_proto=content))
-        return pa.array([None if own is None else loaded[0].decode(own) for own in lists.to_pylist()], pa.string())
+        return pa.array((loaded[0].decode(own.values.to_numpy().tolist()) if own.is_valid else None for own in lists),
+                        pa.string())
 
     return decode(ids)

@@ -118,11 +118,10 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and a digest of the text decoded from them."""
     model = vocabulary(PIECES)
-    docs = pieces.encode_pieces(_table(spark, root, "documents").select("doc_id", "text"), model)
-    ids = F.col("pieces.ids")
-    return docs.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+    ids = F.col("ids")
+    return pieces.encode_pieces(_table(spark, root, "documents"), model).select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2(pieces.decode_pieces(docs, model, ids), 256).alias("decoded_sha256"))
+                       F.sha2(pieces.decoded(spark, model, ids), 256).alias("decoded_sha256"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

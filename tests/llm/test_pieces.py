@@ -1,11 +1,12 @@
 """SentencePiece ids and spans against the library, on texts with odd characters."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskgrid.llm import pieces
+from riskgrid.llm import pieces, queries
 
 MODEL = "piece_bpe_32k.model"
 PARTS = ["a", "b", "E", "́", "é", "ﬁ", "½", "  ", " ", "\n", "\t", "　", "▁", "世", "界", "😀", "Ａ", "㍿", "<s>", "<unk>",
@@ -38,15 +39,29 @@ def test_ids_and_spans_are_those_of_the_library(vocabulary, rule, trim):
             assert (start, end) == (want.begin, want.end) or want.piece.startswith("<0x")
 
 
-def test_pieces_of_a_table_decode_to_its_texts(table, vocabulary):
+def test_pieces_of_a_table_decode_to_its_texts(spark, table, vocabulary):
     texts = [None, "", "plain words", "plain words", "tab\tand  spaces ", "世界 😀", "word " * 50_000]
-    docs = pieces.encode_pieces(table(texts), vocabulary(MODEL), out="hits")
-    rows = {r.doc_id: r for r in docs.withColumn(
-        "decoded", pieces.decode_pieces(docs, vocabulary(MODEL), F.col("hits.ids"))).collect()}
+    found = pieces.encode_pieces(table(texts), vocabulary(MODEL))
+    rows = {r.doc_id: r for r in found.withColumn(
+        "decoded", pieces.decoded(spark, vocabulary(MODEL), F.col("ids"))).collect()}
+    assert len(rows) == len(texts)
     for i, text in enumerate(texts):
-        assert rows[i].text == text and rows[i].component == 1
         assert rows[i].decoded == (text or "")
         data = (text or "").encode()
-        spans = list(zip(rows[i].hits.starts, rows[i].hits.ends))
+        spans = list(zip(rows[i].starts, rows[i].ends))
         assert b"".join(data[a:b] for a, b in spans) == data
     assert pieces.encode_pieces(table([]), vocabulary(MODEL)).count() == 0
+
+
+def test_pieces_of_documents_of_a_folder(spark, small_dir, vocabulary):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary(MODEL))
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    found = queries.piece_round_trip(spark, small_dir).collect()
+    assert len(found) == len(docs)
+    for row in found:
+        ids = library.encode(docs[row.doc_id])
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
