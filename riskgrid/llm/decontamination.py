@@ -189,7 +189,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, text_col: str = "text", it
     joined = docs.withColumn("_digest", digest).withColumn(out, words).join(merged, "_digest", "left")
     return joined.withColumn(out, F.struct(
         F.col(out)["n_words"].alias("n_words"), F.coalesce(_union("_runs"), F.col(out)["runs"]).alias("runs"),
-        F.coalesce("_items", F.col(out)["items"]).alias("items"))).select(*docs.columns, out)
+        F.coalesce("_items", F.col(out)["items"]).alias("items"))).select(*dict.fromkeys([*docs.columns, out]))
 
 
 def _union(runs: str) -> Column:

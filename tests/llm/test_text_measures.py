@@ -91,8 +91,10 @@ def test_benchmark_words_match_a_direct_search(table, spark):
     texts += ["", None, "v1 v2", "W1" * 3]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block_bytes in (1_000_000, 60):  # in one search, and in several whose results are merged
-        found = {r.doc_id: r.found for r in decontamination.benchmark_hits(
-            table(texts), benchmark, out="found", block_bytes=block_bytes).collect()}
+        # The table has a column named "hits" already, which is replaced.
+        rows = decontamination.benchmark_hits(table(texts), benchmark, out="hits", block_bytes=block_bytes)
+        assert rows.columns == ["doc_id", "text", "hits", "component"]
+        found = {r.doc_id: r.hits for r in rows.collect()}
         for i, text in enumerate(texts):
             words, hit, names = words_of(text or ""), set(), set()
             for name, item in items:
