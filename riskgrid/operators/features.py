@@ -13,6 +13,8 @@ is the number of cells per month):
   pos_mean      tract mean of position p over the 24 history months
   cell_mean     mean training target of cell c over the other training tracts
   month, pos    the cell's coordinates
+  trend24, trend12  only at hour-of-week grain: the trend values of the months
+                24 and 12 months earlier, which the history carries at its end
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ SCALE = 1000.0
 FEATURES = ("lag24", "lag12", "hist_mean", "month_mean", "pos_mean", "cell_mean", "month", "pos")
 
 
+def features_of(grain: str) -> tuple[str, ...]:
+    """The input columns of a grain's models."""
+    return FEATURES + ("trend24", "trend12") if grain == "hour_of_week" else FEATURES
+
+
 def _mean_of(arr, start, length):
     return F.aggregate(F.slice(arr, start, length), F.lit(0.0), lambda a, v: a + v) / length
 
@@ -50,6 +57,8 @@ def cell_rows(rows: DataFrame, grain: str, scale: float = SCALE) -> DataFrame:
     cells = per_tract.select("*", F.explode(F.sequence(F.lit(0), F.lit(12 * w - 1))).alias("cell"))
     m = F.floor(F.col("cell") / w).cast("int")
     p = (F.col("cell") % w).cast("int")
+    trend = [F.element_at(h, 24 * w + m + 1 + ahead).alias(name) for name, ahead in (("trend24", 0), ("trend12", 12))
+             if name in features_of(grain)]
     return cells.select(
         "tract_geoid", "first_year", F.col("cell").cast("int").alias("cell"),
         (F.try_element_at("target", F.col("cell") + 1) * scale).alias("label"),
@@ -58,7 +67,7 @@ def cell_rows(rows: DataFrame, grain: str, scale: float = SCALE) -> DataFrame:
         (F.col("hist_mean") * scale).alias("hist_mean"),
         (F.element_at("_mm", m + 1) * scale).alias("month_mean"),
         (F.element_at("_pm", p + 1) * scale).alias("pos_mean"),
-        m.cast("double").alias("month"), p.cast("double").alias("pos"),
+        m.cast("double").alias("month"), p.cast("double").alias("pos"), *trend,
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.operators.features import FEATURES, SCALE, cell_rows, with_cell_means
+from riskgrid.operators.features import SCALE, cell_rows, features_of, with_cell_means
 from riskgrid.operators.util import scalar
 
 SEED = 42
@@ -66,8 +66,8 @@ def estimator(name: str, grain: str, train: DataFrame | None = None, seed: int =
     raise ValueError(f"unknown model {name!r}")
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+def assembler(grain: str) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features_of(grain)), outputCol="features", handleInvalid="keep")
 
 
 def frames(train_rows: DataFrame, test_rows: DataFrame, grain: str) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +78,7 @@ def frames(train_rows: DataFrame, test_rows: DataFrame, grain: str) -> tuple[Dat
 
 def fit(name: str, grain: str, train: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit model ``name`` on a training cell frame."""
-    return Pipeline(stages=[assembler(), estimator(name, grain, train, seed)]).fit(train)
+    return Pipeline(stages=[assembler(grain), estimator(name, grain, train, seed)]).fit(train)
 
 
 def predict(model: PipelineModel, cells: DataFrame, clamp: bool = False) -> DataFrame:
@@ -108,7 +108,7 @@ def occurrence(grain: str, train: DataFrame, test: DataFrame, seed: int = SEED,
     train = train.withColumn("occ", (F.col("label") != 0).cast("double"))
     never = F.broadcast(train.groupBy("cell").agg(F.max("occ").alias("_any")))
     clf = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=seed, labelCol="occ")
-    model = Pipeline(stages=[assembler(), clf]).fit(train)
+    model = Pipeline(stages=[assembler(grain), clf]).fit(train)
     out = model.transform(test).join(never, "cell", "left")
     p1 = vector_to_array("probability")[1]
     allowed = F.coalesce(F.col("_any"), F.lit(0.0)) > 0
@@ -130,14 +130,14 @@ def two_stage(grain: str, train: DataFrame, test: DataFrame, seed: int = SEED) -
         F.when(F.col("predicted") == 1, F.col("prediction")).otherwise(F.lit(0.0)).alias("prediction"))
 
 
-def feature_ranking(model: PipelineModel) -> DataFrame | list:
+def feature_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
     """(feature, importance, rank) of a fitted forest or linear pipeline."""
     est = model.stages[-1]
     if hasattr(est, "featureImportances"):
         values = est.featureImportances.toArray().tolist()
     else:
         values = [abs(v) for v in est.coefficients.toArray().tolist()]
-    ranked = sorted(zip(FEATURES, values), key=lambda t: (-t[1], t[0]))
+    ranked = sorted(zip(model.stages[0].getInputCols(), values), key=lambda t: (-t[1], t[0]))
     return [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.operators import blend, cube, forecast, metrics, neighbours
-from riskgrid.operators.features import FEATURES, SCALE, cell_rows, with_cell_means
+from riskgrid.operators.features import SCALE, cell_rows, features_of, with_cell_means
 from riskgrid.operators.ordering import positions
 from riskgrid.operators.sampling import uniform
 from riskgrid.operators.util import explode_rows
@@ -109,7 +109,7 @@ def neighbour_forecast(spark: SparkSession, root: str, grain: str = "dow") -> Da
 
 
 def neighbour_forecast_approx(spark: SparkSession, root: str, grain: str = "dow") -> DataFrame:
-    """Neighbour forecast with random-projection hashing for many tracts."""
+    """Neighbour forecast for many tracts: each is compared with about 2 sqrt(n) others."""
     _, train, test = _windows(spark, root, grain)
     return neighbours.neighbour_forecast(train, test, approximate=True)
 
@@ -139,7 +139,7 @@ def grid_search(spark: SparkSession, root: str, grain: str = "dow", folds: int =
     errors = [0.0] * len(grid)
     for fold in range(folds):
         train, held_out = with_cell_means(cells.filter(F.col("fold") != fold), cells.filter(F.col("fold") == fold))
-        train, held_out = (forecast.assembler().transform(df).persist() for df in (train, held_out))
+        train, held_out = (forecast.assembler(grain).transform(df).persist() for df in (train, held_out))
 
         def error(params) -> float:
             return evaluator.evaluate(rf.fit(train, params).transform(held_out))
@@ -331,7 +331,7 @@ def permutation_importance(spark: SparkSession, root: str, grain: str = "dow", s
     base = forecast.mean_squared(forecast.predict(model, test))
     keyed = positions(test, [F.col("tract_geoid"), F.col("cell")], out="_k").persist()
     rows = []
-    for f in FEATURES:
+    for f in features_of(grain):
         order = uniform(seed, F.lit(f), F.col("tract_geoid"), F.col("cell"))
         donors = positions(keyed.select("_k", F.col(f).alias("_v"), order.alias("_u")),
                            [F.col("_u"), F.col("_k")], out="_s")

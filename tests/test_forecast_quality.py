@@ -1,4 +1,4 @@
-"""Every forecaster beats predicting the cell's mean training target."""
+"""Every forecaster beats predicting each cell's mean training target."""
 
 import os
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskgrid.operators import cube, forecast
 from riskgrid.plans.context import RiskData
 
-CASES = [(name, "dow") for name in forecast.MODEL_NAMES if name != "tree"]
-CASES += [("forest", grain) for grain in ("hour", "dow_class", "hour_class", "hour_of_week")]
+CASES = [(name, "dow") for name in forecast.MODEL_NAMES]
+CASES += [("forest", grain) for grain in ("hour", "dow_class", "hour_class")]
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +25,22 @@ def frames(spark, data_dir):
     return of
 
 
+def _error(rows):
+    return rows.agg(F.avg((F.col("actual") - F.col("prediction")) ** 2)).first()[0]
+
+
 @pytest.mark.parametrize("name,grain", CASES)
-def test_error_is_below_that_of_the_training_mean(frames, name, grain):
+def test_error_is_below_that_of_each_cells_training_mean(frames, name, grain):
     train, test = frames(grain)
+    means = train.groupBy("cell").agg((F.avg("label") / forecast.SCALE).alias("prediction"))
+    plain = test.select("cell", (F.col("label") / forecast.SCALE).alias("actual")).join(means, "cell")
+    assert _error(forecast.predict(forecast.fit(name, grain, train), test)) < _error(plain)
+
+
+def test_hour_of_week_forest_reads_trends_and_beats_the_training_mean(frames):
+    train, test = frames("hour_of_week")
+    model = forecast.fit("forest", "hour_of_week", train)
+    assert {"trend24", "trend12"} <= {name for name, _, _ in forecast.feature_ranking(model)}
     mean = train.agg(F.avg("label")).first()[0] / forecast.SCALE
-    found = forecast.predict(forecast.fit(name, grain, train), test, clamp=grain == "hour_of_week").agg(
-        F.avg((F.col("actual") - F.col("prediction")) ** 2), F.avg((F.col("actual") - mean) ** 2)).first()
-    assert found[0] < found[1]
+    found = forecast.predict(model, test, clamp=True)
+    assert _error(found) < _error(found.withColumn("prediction", F.lit(mean)))
