@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.functions.timeparse import epoch_seconds
+from riskgrid.operators.ordering import positions
 from riskgrid.operators.risk import in_scope, with_population
+from riskgrid.operators.sampling import uniform
 from riskgrid.operators.taxonomy import PPO_ORDER, VIOLENCE_ORDER
 from riskgrid.operators.util import broadcast_if_small, densify, explode_rows, scalar, sorted_entries
 from riskgrid.plans.ingest import populated_areas
@@ -289,3 +291,46 @@ def suppress_outliers(rows: DataFrame, value: str = "risk", sigmas: float = OUTL
     zeroed = ~(F.col(value) < bound)
     return rows.withColumns({value: F.when(zeroed, F.lit(0.0)).otherwise(F.col(value)),
                              "zeroed": zeroed})
+
+
+def balanced_hours(incidents: DataFrame, areas: DataFrame, city_code: str, start_year: int, end_year: int,
+                   seed: int) -> DataFrame:
+    """Hours with and without an incident in equal numbers, from all populated tracts and hours of the years.
+
+    All rows of the smaller class are kept, and as many of the larger, each with the same
+    chance. ``weight`` is how many rows of its label a kept row stands for. The empty hours
+    are drawn as they are generated, so that the full frame is never stored or shuffled.
+    """
+    hours = hours_in_range(start_year, end_year)
+    tracts = populated_areas(areas).filter(F.col("city_code") == city_code).select("tract_geoid").persist()
+    busy = (with_population(in_scope(incidents, city_code, start_year, end_year), areas, city_code)
+            .groupBy("tract_geoid", _hour_index(F.col("datetime"), start_year).alias("_h"))
+            .agg(F.max("severity").alias("severity")).persist())
+    n_tracts, n_busy = tracts.count(), busy.count()
+    n_empty = n_tracts * hours - n_busy
+    keep = min(n_busy, n_empty)
+    parts = max(tracts.sparkSession.sparkContext.defaultParallelism, -(-n_tracts * hours // ROWS_PER_EXPAND_TASK))
+    chance = uniform(seed, F.col("tract_geoid"), F.col("_h"))
+
+    def drawn(rows_below, total: int, label: int) -> DataFrame:
+        """``keep`` of the ``total`` rows of a class: those with the lowest random numbers."""
+        share = 1.0 if keep == total else min(1.0, (keep + 6 * keep ** 0.5 + 10) / total)
+        rows = rows_below(share).persist()
+        while share < 1 and rows.count() < keep:  # hardly ever: the share has room for six deviations
+            share = min(1.0, 2 * share)
+            rows = rows_below(share).persist()
+        if keep < total:
+            rows = positions(rows, [chance, F.col("tract_geoid"), F.col("_h")]).filter(F.col("position") < keep)
+        return rows.select("tract_geoid", "_h", F.lit(label).alias("label"), "severity",
+                           F.lit(total / keep if keep else None).cast("double").alias("weight"))
+
+    def empty_below(share: float) -> DataFrame:
+        grid = tracts.repartition(parts).select("tract_geoid", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_h"))
+        return grid.filter(chance < share).join(busy, ["tract_geoid", "_h"], "left_anti").withColumn("severity", F.lit(0))
+
+    both = drawn(lambda share: busy.filter(chance < share), n_busy, 1).unionByName(drawn(empty_below, n_empty, 0))
+    if not keep:
+        both = both.filter(F.lit(False))
+    return both.select("tract_geoid", F.expr(
+        f"timestampadd(HOUR, _h, make_timestamp_ntz({int(start_year)}, 1, 1, 0, 0, 0))").alias("datetime"),
+        "label", "severity", "weight")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskgrid.functions import geometry as G
 from riskgrid.functions import rules as R
 from riskgrid.functions.text import address_prefix, type_label
-from riskgrid.functions.timeparse import with_calendar_parts
+from riskgrid.functions.timeparse import parse_us_date, with_calendar_parts
 from riskgrid.operators import cube, forecast, risk, serving
 from riskgrid.operators.features import SCALE, cell_rows, with_cell_means
 from riskgrid.operators.ordering import positions
@@ -170,3 +171,70 @@ def power_map_trial(spark: SparkSession, root: str, city_code: str = "CA", power
     rows.sort(key=lambda r: (r[2] is None, r[2], r[0]))
     return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(rows)],
                                  "power int, n long, mse double, rmse double, mae double, rank int")
+
+
+def balanced_training_frame(spark: SparkSession, root: str, city_code: str = "CA", start_year: int = 2016,
+                            end_year: int = 2017, seed: int = 17) -> DataFrame:
+    """Hours with and without incidents in equal numbers, to train classifiers on; nearly all hours are empty."""
+    d = RiskData.of(spark, root)
+    return cube.balanced_hours(d.incidents, d.areas, city_code, start_year, end_year, seed)
+
+
+def unreported_incidents(spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 12, 1)) -> DataFrame:
+    """Incidents of the latest twelve months by city, with an estimate of those still to be reported.
+
+    An incident becomes known with its earliest version; without a date of that kind it is left
+    out. ``share`` says how much of a month the city used to know after as many months,
+    by the incidents of the two years before.
+    """
+    d = RiskData.of(spark, root)
+    known = (d.tables.typed_feed.groupBy(F.col("record_id").alias("incident_id")).agg(F.min("updated_on").alias("_known"))
+             .withColumn("city_code", F.lit("CA")).unionByName(
+        d.tables.text_feed.groupBy(F.col("report_no").alias("incident_id")).agg(
+            F.min(parse_us_date(F.col("date_reported"))).cast("timestamp_ntz").alias("_known"))
+        .withColumn("city_code", F.lit("CB"))))
+    counts = (d.incidents.join(known, ["city_code", "incident_id"])
+              .groupBy("city_code", _month_number().alias("at"),
+                       _month_number(F.year("_known"), F.month("_known")).alias("known_at"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    cut = as_of.year * 12 + as_of.month - 1
+    ages = counts.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(12))))  # a row per pair of months and age
+    own, in_time = F.col("at") == cut - F.col("age"), F.col("known_at") < cut
+    earlier = F.col("at").between(cut - 36, cut - 13) & in_time
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    found = ages.groupBy("city_code", "age").agg(
+        total(own & in_time).alias("known"), total(own & F.col("known_at").isNotNull()).alias("eventual"),
+        F.try_divide(total(earlier & (F.col("known_at") - F.col("at") < F.col("age"))), total(earlier)).alias("share"))
+    at = F.lit(cut) - F.col("age")
+    return found.select("city_code", F.floor(at / 12).cast("int").alias("year"), (at % 12 + 1).cast("int").alias("month"),
+                        "known", "share", F.try_divide("known", "share").alias("estimate"), "eventual")
+
+
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar alias for each offence text that matches none, with the incidents it would reclassify.
+
+    Similarity is the number of characters to insert, delete or replace, in capitals and
+    without outer spaces. Ties take the alias listed last.
+    """
+    t = RiskData.of(spark, root).tables
+    texts = t.typed_feed.select(F.lit("CA").alias("city_code"), F.col("primary_type").alias("raw_text"),
+                                F.col("record_id").alias("id")).unionByName(
+        t.text_feed.select(F.lit("CB"), "crime_code_description", "report_no").toDF("city_code", "raw_text", "id"))
+    unknown = (texts.filter(F.col("raw_text").isNotNull())
+               .join(t.offense_aliases.select(F.col("alias").alias("raw_text")), "raw_text", "left_anti")
+               .groupBy("city_code", "raw_text").agg(F.count_distinct("id").alias("n")))
+
+    def plain(text: str | Column) -> Column:
+        return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+    # The alias list is kept by hand, so that it fits into one value that every text is compared with.
+    aliases = t.offense_aliases.filter("alias is not null").agg(F.collect_list(F.struct(
+        plain("alias").alias("plain"), F.negative("listed_order").alias("order"), "alias", "category", "severity"))).scalar()
+    best = F.array_min(F.transform(F.col("_aliases"), lambda a: F.struct(
+        F.levenshtein(plain("raw_text"), a["plain"]).alias("distance"), a["order"].alias("order"),
+        a["alias"].alias("alias"), a["category"].alias("category"), a["severity"].alias("severity"))))
+    return unknown.withColumn("_aliases", aliases).withColumn("best", best).select(
+        "city_code", "raw_text", "n", "best.alias", "best.category", "best.severity", "best.distance")

@@ -7,7 +7,7 @@ with line breaks in its text cannot be split, so large feeds should come as many
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return rows.select(*[text(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in schema], BROKEN)
 
 
+def write_geojson(features: DataFrame, path: str, by: str, properties: list[str]) -> None:
+    """Write one GeoJSON feature collection for each value of column ``by``, in a folder ``by``=value.
+
+    ``features`` has ``geometry_type`` and ``coordinates`` (JSON text, kept as it is) and the
+    ``properties`` columns. A task streams a whole file, one feature to a line, in the order of the properties.
+    """
+    geometry = F.when(F.col("coordinates").isNotNull(), F.concat(
+        F.lit('{"type":"'), "geometry_type", F.lit('","coordinates":'), "coordinates", F.lit("}"))).otherwise("null")
+    lines = features.select(by, F.lit(1).alias("_part"), F.struct(*properties).alias("_order"), F.concat(
+        F.lit('{"type":"Feature","properties":'),
+        F.to_json(F.struct(*properties), {"ignoreNullFields": "false"}), F.lit(',"geometry":'), geometry,
+        F.lit("}")).alias("value"))
+    first = F.row_number().over(Window.partitionBy(by).orderBy("_order")) == 1
+    lines = lines.withColumn("value", F.when(first, F.col("value")).otherwise(F.concat(F.lit(","), "value")))
+    order = lines.schema["_order"].dataType
+    ends = features.select(by).distinct().select(by, F.explode(F.array(
+        F.struct(F.lit(0).alias("_part"), F.lit('{"type":"FeatureCollection","features":[').alias("value")),
+        F.struct(F.lit(2).alias("_part"), F.lit("]}").alias("value")))).alias("e")).select(
+        by, "e._part", F.lit(None).cast(order).alias("_order"), "e.value")
+    (lines.unionByName(ends).repartition(by).sortWithinPartitions(by, "_part", "_order").select(by, "value")
+     .write.mode("errorifexists").partitionBy(by).text(path))
+
+
 class NotAFeatureCollection(ValueError):
     """A boundary file is not a GeoJSON feature collection."""
 

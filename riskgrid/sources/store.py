@@ -78,10 +78,18 @@ class ObjectStore:
         return sorted(n for n in names if self.has(f"{name}/{n}"))
 
     def load_frame(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.latest_path(name))
+
+    def latest_path(self, name: str) -> str:
+        """Folder of the latest complete version of a frame, or of files written to ``new_path``."""
         path = _latest(self.spark, f"{self.root}/{name}", "_SUCCESS")
         if path is None:
             raise FileNotFoundError(f"no saved frame named {name!r}")
-        return self.spark.read.parquet(path)
+        return path
+
+    def new_path(self, name: str) -> str:
+        """Folder for a new version of ``name`` that the caller writes itself, in any format."""
+        return f"{self.root}/{name}/{_new_version()}"
 
     def append_frame(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Add rows to the growing table ``name``; rows stored before are neither moved nor read."""
