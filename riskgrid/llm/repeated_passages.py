@@ -246,12 +246,25 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found = np.array(list(repeated_in_part(ids, starts, anchor, texts, length)), np.int64).reshape(-1, 3)
         return pa.table({"id": found[:, 0], "start": found[:, 1], "end": found[:, 2]})
 
+    copies = _later_copies(known).persist()  # ids and sizes only
     dealt = known.mapInArrow(anchors, "part long, anchors binary, ids binary")
     wanted = (dealt.groupBy("part").applyInArrow(shared, "id long, anchor long")
-              .groupBy("id").agg(F.collect_list("anchor").alias("wanted")))
+              .join(copies.select("id"), "id", "left_anti").groupBy("id").agg(F.collect_list("anchor").alias("wanted")))
     around = _compressed(known).join(wanted, "id").select("id", "text", "wanted")
     return (around.mapInArrow(passages, "part long, anchors binary, ids binary, starts binary, sizes binary, texts binary")
-            .groupBy("part").applyInArrow(repeated, "id long, start long, end long"))
+            .groupBy("part").applyInArrow(repeated, "id long, start long, end long")
+            .unionByName(copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))))
+
+
+def _later_copies(known: DataFrame) -> DataFrame:
+    """(id, size) of the texts that a smaller id has whole.
+
+    All their bytes are repeated, and whatever others share with them is in the first
+    copy too, so that no passage of theirs has to be moved or searched.
+    """
+    digests = known.select("id", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return digests.join(first, "digest").filter("id > first").select("id", "size").distinct()
 
 
 def _compressed(docs: DataFrame) -> DataFrame:
