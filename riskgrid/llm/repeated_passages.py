@@ -25,6 +25,7 @@ LENGTH = 50
 # Corpus text per group of anchors, and distinct text per transform.
 PART_BYTES = 6_000_000
 BLOCK_BYTES = 2_000_000
+SALTS = 32  # tasks over which the copies of one text are dealt
 _KMER = 16
 
 
@@ -260,11 +261,14 @@ def _later_copies(known: DataFrame) -> DataFrame:
     """(id, size) of the texts that a smaller id has whole.
 
     All their bytes are repeated, and whatever others share with them is in the first
-    copy too, so that no passage of theirs has to be moved or searched.
+    copy too, so that no passage of theirs has to be moved or searched. The copies of a
+    text are dealt over ``SALTS`` tasks.
     """
-    digests = known.select("id", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest"))
+    digests = known.select("id", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest"),
+                           F.pmod("id", F.lit(SALTS)).cast("int").alias("salt"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return digests.join(first, "digest").filter("id > first").select("id", "size").distinct()
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return digests.join(first, ["digest", "salt"]).filter("id > first").select("id", "size").distinct()
 
 
 def _compressed(docs: DataFrame) -> DataFrame:

@@ -100,3 +100,12 @@ def test_repeated_passages_of_repeated_rows_and_no_rows(table):
     rows = remove_repeated(table([text, text, text], ids=[1, 1, None])).collect()
     assert [bytes(r.kept).decode() for r in rows] == [text] * 3
     assert remove_repeated(table([text]).limit(0)).count() == 0
+
+
+def test_only_the_first_copy_of_a_text_stays(spark):
+    text = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(120))
+    rows = [(i, text) for i in range(40, 5, -1)] + [(3, "before " + text[30:90]), (50, text[60:] + " after"), (51, text[:49])]
+    found = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated(
+        spark.createDataFrame(rows, "doc_id long, text string"), length=50).collect()}
+    assert found == {i: "" for i in range(7, 41)} | {
+        3: "before " + text[30:90], 6: text[:30] + text[90:], 50: " after", 51: text[:49]}
