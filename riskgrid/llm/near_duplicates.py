@@ -70,6 +70,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, column: str =
 
     A pair that shares several keys is taken at the first: that of the first segment
     with at most one differing bit, and where the segment is equal, its first bit.
+
+    The index has 64 rows per fingerprint, but Spark estimates an exploded table at the
+    size of its input and would broadcast it whole, so the join is told to shuffle.
     """
     segments = _segments(max_bits)
     choice = None
@@ -88,7 +91,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, column: str =
         here = (F.col("bit") >= first) & (F.col("bit") < first + width)
         first_key = first_key | (here & earlier & ((part != 0) | (F.col("bit") == first)))
         earlier = earlier & (F.bit_count(part) > 1)
-    return index.join(other, (F.col("part") == F.col("part_b")) & (F.col("bit") == F.col("bit_b"))
+    return index.join(other.hint("merge"), (F.col("part") == F.col("part_b")) & (F.col("bit") == F.col("bit_b"))
                       & (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & first_key).select("a", "b")
 
 
