@@ -57,6 +57,12 @@ def test_fingerprint_links_match_all_pairs(spark):
     assert len(links) == len(want) and {(r.a, r.b) for r in links} == want
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    links = fingerprint_links(spark.createDataFrame([(1,), (2,)], "fingerprint long"))
+    assert len(links.collect()) == 1
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups_of_odd_rows(table):
     random.seed(6)
     words = ["".join(random.choices("abcdefgh", k=6)) for _ in range(400)]
