@@ -34,3 +34,10 @@ def test_latest_typed_version_and_ties(spark):
             assert got[2]["location_description"] == want[2]
             assert got[3]["primary_type"] == want[3]
             assert got[4]["primary_type"] == want[4]
+
+
+def test_versions_are_shuffled_before_they_are_sorted(spark):
+    df = _typed(spark, [(1, "01/01/2019 10:00:00 AM", "THEFT", "STREET", 41.7, -87.7, dt.datetime(2019, 1, 1))])
+    plan = ingest.latest_typed_versions(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(record_id") == 1
+    assert "Sort" not in plan.split("Exchange hashpartitioning(record_id")[1]
