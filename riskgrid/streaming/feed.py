@@ -51,7 +51,9 @@ def start_typed_feed_stream(spark: SparkSession, source_dir: str, log_dir: str,
 
 def _latest(log: DataFrame) -> DataFrame:
     cols = [c for c in log.columns if c != "incident_id"]
-    return (log.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.struct("updated_on", "batch_id")).alias("_v"))
+    # Most records have one version: shuffling them first saves sorting each input split whole.
+    return (log.repartition("incident_id").groupBy("incident_id")
+            .agg(F.max_by(F.struct(*cols), F.struct("updated_on", "batch_id")).alias("_v"))
             .select("incident_id", "_v.*"))
 
 
