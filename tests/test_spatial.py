@@ -119,3 +119,28 @@ def test_cells_inside_an_area_carry_no_edges(spark):
     assert not cells[0, 5].whole and cells[0, 5].edges
     assert all(not cells[c].whole for c in [(3, 4), (4, 4), (6, 5)])
     assert sum(c.whole for c in cells.values()) == 8 * 8 - 4 * 4
+
+
+def test_parts_far_apart_do_not_coarsen_the_grid(spark):
+    """One area has two small parts at opposite ends of the map: the grid stays as fine as for the others."""
+    def square(x, y, side=1.0):
+        return [[[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]]
+    shapes = [(i, [square(float(i), 0.0)]) for i in range(1, 9)] + [(9, [square(0.0, 5.0), square(900.0, 5.0), square(0.5, 5.5)])]
+    index = AreaIndex(_areas(spark, shapes))
+    assert index.cell_size == 1 / 8
+    cells = index.cells.collect()
+    assert len(cells) < 1500 and all(len({c["id"] for c in r["_cands"]}) == len(r["_cands"]) for r in cells)
+    pts = spark.createDataFrame([(1, "C", 0.3, 5.3), (2, "C", 900.3, 5.3), (3, "C", 450.0, 5.3), (4, "C", 1.4, 6.2), (5, "C", 3.5, 0.5)],
+                                "id int, city_code string, x double, y double")
+    assert {r["id"]: r["tract_geoid"] for r in index.locate(pts).collect()} == {1: 9, 2: 9, 3: None, 4: 9, 5: 3}
+
+
+def test_many_areas_still_fit_a_grid_for_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("riskgrid.operators.spatial.MAX_CELLS", 400)
+    shapes = [(10 * i + j, [[[[i + a, j + b] for a, b in ((0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0))]]])
+              for i in range(10) for j in range(10)]
+    index = AreaIndex(_areas(spark, shapes))
+    assert index.cells.count() <= 400
+    pts = spark.createDataFrame([(10 * i + j, "C", i + 0.3, j + 0.7) for i in range(10) for j in range(10)],
+                                "id int, city_code string, x double, y double")
+    assert all(r["id"] == r["tract_geoid"] for r in index.locate(pts).collect())
