@@ -21,6 +21,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     ones, at the smallest node around it. Links turn into stars within a few rounds,
     whatever the shape of a component, and no task holds a component. Links with a
     null end are ignored, and so is their order. The nodes are integers.
+
+    The joins are told to shuffle: every round would otherwise build its lookup tables in
+    the Spark driver, where those of earlier rounds still take up memory.
     """
     edges = _state(links.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
                    .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
@@ -29,10 +32,10 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         lowest = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = (both.filter("to > node").join(lowest, "node")
+        large = (both.filter("to > node").join(lowest.hint("merge"), "node")
                  .select(F.col("to").alias("node"), F.col("low").alias("to")).distinct())
         lowest = large.groupBy("node").agg(F.min("to").alias("low"))
-        small = large.join(lowest, "node")
+        small = large.join(lowest.hint("merge"), "node")
         edges = _state(small.select("node", F.col("low").alias("to"))
                        .unionByName(small.select(F.col("to").alias("node"), F.col("low").alias("to")))
                        .filter("node > to").distinct())

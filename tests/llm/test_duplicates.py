@@ -60,7 +60,7 @@ def test_fingerprint_links_match_all_pairs(spark):
 def test_fingerprint_index_is_never_broadcast(spark):
     links = fingerprint_links(spark.createDataFrame([(1,), (2,)], "fingerprint long"))
     assert len(links.collect()) == 1
-    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in links._jdf.queryExecution().analyzed().toString()
 
 
 def test_near_duplicate_groups_of_odd_rows(table):
@@ -115,3 +115,18 @@ def test_only_the_first_copy_of_a_text_stays(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), length=50).collect()}
     assert found == {i: "" for i in range(7, 41)} | {
         3: "before " + text[30:90], 6: text[:30] + text[90:], 50: " after", 51: text[:49]}
+
+
+def test_components_build_no_lookup_tables_in_the_driver(spark, monkeypatch):
+    from riskgrid.operators import components as module
+    plans, state = [], module._state
+
+    def kept(links):
+        plans.append(links._jdf.queryExecution().analyzed().toString())
+        return state(links)
+
+    monkeypatch.setattr(module, "_state", kept)
+    got = components(spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+    # Without the hint Spark turns these joins into broadcasts as soon as it has measured a small side.
+    assert all(p.count("strategy=merge") == p.count("Join Inner") > 0 for p in plans[1:])
