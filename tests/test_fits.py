@@ -1,10 +1,13 @@
-"""How many tasks a fit uses."""
+"""How many tasks a fit uses, and how many fits run at once."""
 
-from pyspark.ml.regression import DecisionTreeRegressor
+import time
+
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskgrid.operators import forecast
 from riskgrid.operators.features import FEATURES
+from riskgrid.plans import models
 
 
 def test_a_fit_reads_all_rows_in_few_tasks(spark, monkeypatch):
@@ -27,3 +30,20 @@ class _Zero(forecast.PipelineModel):
 
     def transform(self, rows, params=None):
         return rows.withColumn("prediction", F.lit(0.0))
+
+
+def test_a_grid_search_keeps_the_rows_of_one_forest_at_a_time(spark, small_dir, monkeypatch):
+    running, most, tasks = [], [], set()
+
+    def fit(self, rows, params=None):
+        running.append(params)
+        tasks.add(rows.rdd.getNumPartitions())
+        time.sleep(0.05)  # time for another fit to start
+        most.append(len(running))
+        running.pop()
+        return _Zero()
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit)
+    rows = models.grid_search(spark, small_dir).collect()
+    assert len(rows) == 15 and len({r.mean_mse for r in rows}) == 1
+    assert len(most) == 45 and max(most) == 1 and max(tasks) <= spark.sparkContext.defaultParallelism
